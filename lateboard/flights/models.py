@@ -17,7 +17,7 @@ from lateboard.flights.features import (
 )
 from lateboard.functions.values import all_present, map_values
 from lateboard.ml.encoding import apply_codes, fit_codes
-from lateboard.ml.supervised import ModelSettings, Predictor, fit_classifier, fit_regressor, lay_out
+from lateboard.ml.supervised import ModelColumns, ModelSettings, Predictor, fit_classifier, fit_regressor, lay_out
 from lateboard.ml.validation import Fit
 from lateboard.workspace import run_concurrently, small_table
 
@@ -70,12 +70,13 @@ def encode(featured: DataFrame, codes: DataFrame) -> DataFrame:
 
 def classifier(kind: str, settings: ModelSettings, balanced: bool = True) -> Fit:
     """A function that fits a classifier of ``is_delayed`` to rows of a model matrix."""
-    return partial(fit_classifier, kind, features=FEATURES, label="is_delayed", settings=settings, balanced=balanced)
+    columns = ModelColumns(ROW_ID, FEATURES, "is_delayed")
+    return partial(fit_classifier, kind, columns=columns, settings=settings, balanced=balanced)
 
 
 def regressor(kind: str, settings: ModelSettings) -> Fit:
     """A function that fits a regressor of ``arrival_delay`` to rows of a model matrix."""
-    return partial(fit_regressor, kind, features=FEATURES, label="arrival_delay", settings=settings)
+    return partial(fit_regressor, kind, columns=ModelColumns(ROW_ID, FEATURES, "arrival_delay"), settings=settings)
 
 
 @dataclass(frozen=True)

@@ -65,4 +65,4 @@ def percentage(part: Column, whole: Column, digits: int | None = None) -> Column
 
 def percent_text(share: Column, digits: int = 2) -> Column:
     """A share as text such as ``17.30%``, rounded half to even."""
-    return F.format_string(f"%.{digits}f%%", F.bround(share, digits + 2) * 100)
+    return F.when(share.isNotNull(), F.format_string(f"%.{digits}f%%", F.bround(share, digits + 2) * 100))

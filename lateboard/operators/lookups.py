@@ -16,6 +16,8 @@ KEY_ROWS = "key_rows"
 
 HOT_KEYS = 20_000
 
+_HASHED_BYTES_PER_TASK = 32 << 20
+
 
 def join_dimension(
     rows: DataFrame, key: str, dimension: DataFrame, dimension_key: str, attributes: Mapping[str, str]
@@ -40,16 +42,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_key
     keys = list(keys)
     values = lookup.drop(KEY_ROWS)
     added = [name for name in values.columns if name not in keys]
-    if _size_in_bytes(values) <= _broadcast_threshold(rows.sparkSession):
+    size = _size_in_bytes(values)
+    if size <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(values), keys, "left").select(*rows.columns, *added)
 
     busiest = materialize(lookup.orderBy(F.desc(KEY_ROWS), *keys).limit(hot_keys))
     hot = busiest.select(*keys, F.struct(*added).alias("_hot"))
-    rest = lookup.select(*keys, F.lit(-1).alias("_salt"), F.struct(*added).alias("_rest"))
+    # This salt is always -1, but as a literal Spark would take it out of the shuffle's key.
+    rest = lookup.select(*keys, F.least(F.lit(-1), KEY_ROWS).alias("_salt"), F.struct(*added).alias("_rest"))
     # Rows that need nothing from the shuffle are salted by their input partition, to stay spread out.
     salt = F.when(F.isnull("_hot") & all_present(keys), -1).otherwise(F.spark_partition_id())
     joined = (
-        rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).join(rest, [*keys, "_salt"], "left")
+        rows.join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", salt)
+        .join(rest.hint(_shuffle_strategy(rows.sparkSession, size)), [*keys, "_salt"], "left")
     )
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_rest")[name].alias(name) for name in added))
 
@@ -65,6 +71,12 @@ def _size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _shuffle_strategy(spark: SparkSession, lookup_bytes: int) -> str:
+    """Hashing the lookup spares sorting the rows, but cannot spill, so each task's share must be small."""
+    share = lookup_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if share <= _HASHED_BYTES_PER_TASK else "merge"
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

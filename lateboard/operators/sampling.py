@@ -81,7 +81,7 @@ def split_rows(
     def part_sizes(strata: Mapping[Stratum, int]) -> dict[Stratum, list[int]]:
         n_test = math.ceil(Fraction(str(test_share)) * sum(strata.values()))
         quotas = _apportion(n_test, strata)
-        return {key: [quotas[key], *_even_sizes(size - quotas[key], folds)] for key, size in strata.items()}
+        return {key: [quotas[key], *even_sizes(size - quotas[key], folds)] for key, size in strata.items()}
 
     part = _deal(df, random_key(ids, "split", seed), label, part_sizes)
     return df.withColumns({"side": F.when(part == 0, "test").otherwise("train"), "fold": F.when(part > 0, part - 1)})
@@ -93,12 +93,13 @@ def assign_folds(
     """Add ``fold``, from 0. Fold sizes differ by at most one, within each class if there is a ``label``."""
 
     def part_sizes(strata: Mapping[Stratum, int]) -> dict[Stratum, list[int]]:
-        return {key: _even_sizes(size, folds) for key, size in strata.items()}
+        return {key: even_sizes(size, folds) for key, size in strata.items()}
 
     return df.withColumn("fold", _deal(df, random_key(ids, "folds", seed), label, part_sizes))
 
 
-def _even_sizes(total: int, parts: int) -> list[int]:
+def even_sizes(total: int, parts: int) -> list[int]:
+    """Sizes that add up to ``total`` and differ by at most one, the larger ones first."""
     return [total // parts + (part < total % parts) for part in range(parts)]
 
 
