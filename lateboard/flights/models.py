@@ -17,9 +17,9 @@ from lateboard.flights.features import (
 )
 from lateboard.functions.values import all_present, map_values
 from lateboard.ml.encoding import apply_codes, fit_codes
-from lateboard.ml.supervised import ModelColumns, ModelSettings, Predictor, fit_classifier, fit_regressor, lay_out
+from lateboard.ml.supervised import ModelColumns, ModelSettings, Predictor, fit_classifier, fit_regressor
 from lateboard.ml.validation import Fit
-from lateboard.workspace import run_concurrently, small_table
+from lateboard.workspace import run_concurrently, small_table, store
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,13 @@ def has_all_features() -> Column:
     return all_present([*NUMERIC_FEATURES, *FIXED_CODES])
 
 
+def report_incomplete(flights: DataFrame) -> int:
+    """Warn about the flights that lack a feature, and that no model can therefore use."""
+    n_incomplete = with_congestion_placeholders(flights).agg(F.count_if(~has_all_features())).first()[0]
+    log.log(logging.WARNING if n_incomplete else logging.INFO, "%d flights lack a model feature", n_incomplete)
+    return n_incomplete
+
+
 def encode(featured: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the five code columns."""
     fixed = {f"{name}_enc": map_values(F.col(name), mapping) for name, mapping in FIXED_CODES.items()}
@@ -94,8 +101,10 @@ class ModelInputs:
         tasks = {
             "congestion": partial(congestion_tables, flights),
             "codes": partial(fit_codes, chosen, list(LEARNED_CODES)),
+            "incomplete": partial(report_incomplete, chosen),
         }
-        return cls(chosen, **run_concurrently(flights.sparkSession, tasks))
+        done = run_concurrently(flights.sparkSession, tasks)
+        return cls(chosen, done["congestion"], done["codes"])
 
     def late_only(self) -> ModelInputs:
         late = self.flights.where(is_late())
@@ -106,17 +115,9 @@ class ModelInputs:
         complete = with_congestion(self.flights, self.congestion).where(has_all_features())
         return encode(complete, self.codes).select(*ROW_ID, *FEATURES, *LABELS)
 
-    def count_rows(self) -> int:
-        """The matrix's size, found without building it. Reports the flights that it leaves out."""
-        outline = with_congestion_placeholders(self.flights)
-        n_flights, n_complete = outline.agg(F.count("*"), F.count_if(has_all_features())).first()
-        level = logging.WARNING if n_complete < n_flights else logging.INFO
-        log.log(level, "%d of %d flights lack a model feature and are left out", n_flights - n_complete, n_flights)
-        return n_complete
-
     def training_rows(self) -> DataFrame:
-        """The matrix, stored so that training on it is repeatable."""
-        return lay_out(self.matrix(), ROW_ID, self.count_rows())
+        """The matrix, stored for the many passes of training."""
+        return store(self.matrix())
 
     def model(self, predictor: Predictor) -> DelayModel:
         return DelayModel(predictor, self.codes, self.congestion["route_popularity"])

@@ -11,7 +11,7 @@ from lateboard.flights.cleaning import clean
 from lateboard.flights.features import CONGESTION_KEYS, count_congestion, with_calendar, with_congestion
 from lateboard.operators.ordering import latest_per_key
 from lateboard.sources.schemas import FLIGHT_COLUMNS
-from lateboard.workspace import materialize, run_concurrently
+from lateboard.workspace import materialize, run_concurrently, store
 
 # The later revision wins; one without a time is the earliest.
 RECENCY = ("revised_at", "revision_id")
@@ -34,8 +34,12 @@ def as_unrevised(flights: DataFrame) -> DataFrame:
 
 def record_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The revisions that are newer than what is stored, as rows of the stored table."""
-    current = stored.select("row_id", F.struct(*RECENCY).alias("stored_recency"), F.col("action").alias("stored_action"))
-    joined = latest_revisions(revisions).join(current, "row_id", "left")
+    latest = store(latest_revisions(revisions))
+    # While the revised ids are few enough to broadcast, this keeps the stored table out of the shuffle.
+    current = stored.join(latest, "row_id", "left_semi").select(
+        "row_id", F.struct(*RECENCY).alias("stored_recency"), F.col("action").alias("stored_action")
+    )
+    joined = latest.join(current, "row_id", "left")
     newer = joined.where(F.isnull("stored_action") | (F.struct(*RECENCY) > F.col("stored_recency")))
     action = F.when(F.col("stored_action").isin("kept", "updated"), "updated").otherwise("inserted")
     return newer.withColumn("action", action).select(*stored.columns)
@@ -53,14 +57,14 @@ def congestion_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
     rows with ``old_`` counts and a ``change_kind``: 'added', 'removed', 'changed', or 'moved' for
     a flight whose slot differs while its counts do not.
     """
-    revised = materialize(revised)
+    revised = store(revised)
     revised_ids = revised.select("row_id")
     old_counts = {feature: f"old_{feature}" for feature in CONGESTION_KEYS}
     before = stored.withColumnsRenamed(old_counts).withColumn("old_slot", F.struct(*SLOT))
     staying = before.join(revised_ids, "row_id", "left_anti").withColumn("new_slot", F.col("old_slot"))
     leaving = before.join(revised_ids, "row_id", "left_semi").drop(*SLOT)
     entering = congestion_slots(revised).withColumn("new_slot", F.struct(*SLOT))
-    moving = materialize(leaving.join(entering, "row_id", "full"))
+    moving = store(leaving.join(entering, "row_id", "full"))
     after = staying.withColumn("stays", F.lit(True)).unionByName(moving.withColumn("stays", F.lit(False)))
 
     def recount(feature: str) -> DataFrame:

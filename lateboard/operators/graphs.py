@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +19,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are not listed. The number of steps grows with the logarithm of the graph's
     size, however long its chains are.
     """
-    downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(downward.where("node != root").distinct())
+    downward = edges.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
+    links = materialize(downward.where("node != root").distinct().mapInArrow(_contract, "node long, root long"))
     while not _only_stars(links):
         links = _small_star(_large_star(links))
     return links
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace one partition's links with stars that connect the same nodes, which saves later steps."""
+    pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
+    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *pairs]), return_inverse=True)
+    lowest = np.arange(len(nodes))
+    while (apart := lowest[ends[0]] != lowest[ends[1]]).any():
+        roots = lowest[ends[:, apart]]
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    is_leaf = nodes != nodes[lowest]
+    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[lowest][is_leaf]})
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, root, root, node) AS (node, root)")
 

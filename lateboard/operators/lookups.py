@@ -1,4 +1,4 @@
-"""Many-to-one left joins, which add columns to rows without adding or removing any."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ KEY_ROWS = "key_rows"
 
 HOT_KEYS = 20_000
 
+_BROADCAST_CEILING = 256 << 20
+_MANY_ROWS_PER_KEY = 50
 _HASHED_BYTES_PER_TASK = 32 << 20
 
 
@@ -36,48 +38,72 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_key
     """Add the columns of a materialized lookup that was derived from the data and may grow with it.
 
     The lookup has one row per key and a ``KEY_ROWS`` column. It is measured, and broadcast if it
-    is within the session's broadcast threshold. Otherwise only its ``hot_keys`` busiest keys are
-    broadcast and the rest is shuffled, so no shuffled key holds over ``1 / hot_keys`` of the rows.
+    is small enough. Otherwise only its ``hot_keys`` busiest keys are broadcast and the rest is
+    shuffled, so no shuffled key holds more than ``1 / hot_keys`` of the rows.
     """
-    keys = list(keys)
-    values = lookup.drop(KEY_ROWS)
-    added = [name for name in values.columns if name not in keys]
-    size = _size_in_bytes(values)
-    if size <= _broadcast_threshold(rows.sparkSession):
-        return rows.join(F.broadcast(values), keys, "left").select(*rows.columns, *added)
+    keys, spark = list(keys), rows.sparkSession
+    added = [name for name in lookup.columns if name not in (*keys, KEY_ROWS)]
+    size, rows_per_key = _measure(lookup)
+    if size <= _broadcast_limit(spark, rows_per_key):
+        return rows.join(F.broadcast(lookup.drop(KEY_ROWS)), keys, "left").select(*rows.columns, *added)
 
     busiest = materialize(lookup.orderBy(F.desc(KEY_ROWS), *keys).limit(hot_keys))
     hot = busiest.select(*keys, F.struct(*added).alias("_hot"))
     # This salt is always -1, but as a literal Spark would take it out of the shuffle's key.
     rest = lookup.select(*keys, F.least(F.lit(-1), KEY_ROWS).alias("_salt"), F.struct(*added).alias("_rest"))
-    # Rows that need nothing from the shuffle are salted by their input partition, to stay spread out.
-    salt = F.when(F.isnull("_hot") & all_present(keys), -1).otherwise(F.spark_partition_id())
+    # Rows that need nothing from the shuffle get a salt that matches nothing and keeps them spread out.
+    salt = F.when(F.isnull("_hot") & all_present(keys), -1).otherwise(_run_of_rows())
     joined = (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", salt)
-        .join(rest.hint(_shuffle_strategy(rows.sparkSession, size)), [*keys, "_salt"], "left")
+        .join(rest.hint(_shuffle_strategy(spark, size)), [*keys, "_salt"], "left")
     )
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_rest")[name].alias(name) for name in added))
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """The size of the rows as Spark holds them: a word per field, plus text and array contents."""
-    row_bytes = F.lit(8 * (len(df.columns) + 1))
-    for name, data_type in df.dtypes:
+def join_salted(many: DataFrame, one: DataFrame, key: str, hot_share: float = 0.002) -> DataFrame:
+    """An inner join of two large tables, of which ``many`` may pile its rows on a few keys.
+
+    A sketch finds every key with over ``hot_share`` of the rows. Those keys' rows are spread over
+    all shuffle partitions, and their partner in ``one`` is copied to each.
+    """
+    salts = _shuffle_partitions(many.sparkSession)
+    is_hot = F.col(key).isin(many.where(F.isnotnull(key)).freqItems([key], hot_share).first()[0])
+    salted = many.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(_run_of_rows()), salts)).otherwise(0))
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _run_of_rows() -> Column:
+    """A number that changes every few hundred rows of a partition, so it also parts identical rows."""
+    return F.shiftright(F.monotonically_increasing_id(), 8)
+
+
+def _measure(lookup: DataFrame) -> tuple[int, float]:
+    """The lookup's size as Spark holds it, a word per field plus text and arrays, and its mean ``KEY_ROWS``."""
+    row_bytes = F.lit(8 * len(lookup.columns))
+    for name, data_type in lookup.dtypes:
         if data_type == "string":
             row_bytes += F.coalesce(F.octet_length(name) + 8, F.lit(0))
         elif data_type.startswith("array"):
             row_bytes += F.coalesce(F.array_size(name) * 8 + 16, F.lit(0))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    size, rows_per_key = lookup.agg(F.sum(row_bytes), F.avg(KEY_ROWS)).first()
+    return size or 0, rows_per_key or 0.0
+
+
+def _broadcast_limit(spark: SparkSession, rows_per_key: float) -> int:
+    """The session's threshold, raised to a fixed ceiling where a shuffle would move far more than the lookup."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    is_worth_more = threshold > 0 and rows_per_key >= _MANY_ROWS_PER_KEY
+    return max(threshold, _BROADCAST_CEILING) if is_worth_more else threshold
 
 
 def _shuffle_strategy(spark: SparkSession, lookup_bytes: int) -> str:
     """Hashing the lookup spares sorting the rows, but cannot spill, so each task's share must be small."""
-    share = lookup_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return "shuffle_hash" if share <= _HASHED_BYTES_PER_TASK else "merge"
+    return "shuffle_hash" if lookup_bytes / _shuffle_partitions(spark) <= _HASHED_BYTES_PER_TASK else "merge"
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

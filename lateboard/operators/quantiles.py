@@ -20,6 +20,8 @@ from lateboard.workspace import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_BRACKET_ERROR = 0.0005
+
 
 def count_values(
     df: DataFrame, value: Column | str, groups: Sequence[str] = (), weight: str | None = None
@@ -70,6 +72,18 @@ def exact_quantiles(
     return list(ranked.agg(*map(quantile, probabilities)).first())
 
 
+def continuous_quantile(df: DataFrame, column: str, probability: float, n_values: int) -> float | None:
+    """One exact quantile of ``n_values`` mostly distinct values, without shuffling them all.
+
+    A sketch brackets the quantile. Clipping to the bracket leaves the quantile as it is, and
+    merges everything outside into two values before the shuffle.
+    """
+    margin = 2 * _BRACKET_ERROR + 2 / max(n_values, 1)
+    ends = [max(probability - margin, 0.0), min(probability + margin, 1.0)]
+    bracket = df.agg(F.percentile_approx(column, ends, round(1 / _BRACKET_ERROR))).first()[0]
+    return exact_quantiles(df, clip(F.col(column), *bracket), [probability])[0] if bracket else None
+
+
 def grouped_quantiles(
     df: DataFrame, groups: Sequence[str], value: Column | str, probabilities: Mapping[str, float]
 ) -> DataFrame:

@@ -9,13 +9,14 @@ from lateboard.flights.models import is_late
 from lateboard.ml import metrics
 from lateboard.operators.columns import drop_missing
 from lateboard.operators.histograms import histogram
+from lateboard.operators.lookups import join_salted
 from lateboard.operators.ordering import mark_best
 from lateboard.operators.quantiles import count_values
 from lateboard.operators.sampling import number_copies, sample_rows
 from lateboard.plans.inputs import load_clean, load_labelled
 from lateboard.plans.regression import RESIDUAL_BINS, with_residual
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize
+from lateboard.workspace import materialize, store
 
 __all__ = [
     "forecast_classification_report",
@@ -60,7 +61,7 @@ def rank_forecasters_by_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_residual_sample(spark: SparkSession, data_dir: str, n: int = 5_000) -> DataFrame:
     """Draw actual and predicted minutes of the forecaster with the lowest MAE, for an error plot."""
-    forecasts = materialize(_minutes_forecasts(spark, data_dir))
+    forecasts = store(_minutes_forecasts(spark, data_dir))
     best = metrics.regression_scores(forecasts, **_MINUTES).orderBy("mae", "forecaster").first()
     if best is None:
         return forecasts
@@ -76,9 +77,8 @@ def forecast_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _with_outcomes(flights: DataFrame, data_dir: str, forecast: str) -> DataFrame:
-    """Forecasts next to their flights. Both sides grow, and Spark splits a much-forecast flight's partition."""
     forecasts = read_table(flights.sparkSession, data_dir, "delay_forecasts")
-    return drop_missing(forecasts, ["forecaster", forecast]).join(flights, "row_id")
+    return join_salted(drop_missing(forecasts, ["row_id", "forecaster", forecast]), flights, "row_id")
 
 
 def _risk_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lateboard.sources.csv_lines import missing_columns, parse_bodies, parse_fil
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_COLUMNS, FLIGHT_LINE, TABLES
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize, run_concurrently
+from lateboard.workspace import materialize, run_concurrently, store
 
 __all__ = [
     "flight_file_header_gaps",
@@ -37,8 +37,8 @@ def process_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``processed_flights`` and everything that the two ingest jobs write.
     """
     out = OutputFolder.open(spark, out_dir, "process_raw_files")
-    tasks = {name: partial(_store_delivered_lookup, data_dir, name, out) for name in LOOKUPS}
-    tables = run_concurrently(spark, {"flights": partial(_store_delivered_flights, data_dir, out), **tasks})
+    tasks = {name: partial(_write_delivered_lookup, data_dir, name, out) for name in LOOKUPS}
+    tables = run_concurrently(spark, {"flights": partial(_write_delivered_flights, data_dir, out), **tasks})
     features = feature_table(clean(tables["flights"]), tables["airlines"], tables["airports"])
     return out.write_csv("processed_flights", features)
 
@@ -48,7 +48,7 @@ def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes ``delivered_flights``, the quarantine ``rejected_flights``, and ``header_gaps``.
     """
-    return _store_delivered_flights(data_dir, OutputFolder.open(spark, out_dir, "ingest_flight_files"))
+    return _write_delivered_flights(data_dir, OutputFolder.open(spark, out_dir, "ingest_flight_files"))
 
 
 def ingest_lookup_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def ingest_lookup_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``airlines``, ``airports`` and a quarantine for each, and returns the entries of both.
     """
     out = OutputFolder.open(spark, out_dir, "ingest_lookup_files")
-    tables = run_concurrently(spark, {name: partial(_store_delivered_lookup, data_dir, name, out) for name in LOOKUPS})
+    tables = run_concurrently(spark, {name: partial(_write_delivered_lookup, data_dir, name, out) for name in LOOKUPS})
 
     def entries(table: DataFrame, lookup: str) -> DataFrame:
         return table.withColumnRenamed(lookup, "entry_name").select(F.lit(lookup).alias("lookup"), "*")
@@ -84,8 +84,8 @@ def import_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = OutputFolder.open(spark, out_dir, "import_csv_folder")
     for name in LOOKUPS:
-        _store_lookup(parse_files(spark, f"{data_dir}/{name}.csv", TABLES[name]).drop("line_id"), name, out)
-    parsed = materialize(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE))
+        _write_lookup(parse_files(spark, f"{data_dir}/{name}.csv", TABLES[name]).drop("line_id"), name, out)
+    parsed = store(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE))
     out.write("rejected_flights", rejected_lines(parsed, ["file_name"]))
     flights = accepted_lines(parsed).select(F.col("line_id").alias("row_id"), *FLIGHT_LINE.names)
     return out.write("flights.parquet", flights)
@@ -95,8 +95,8 @@ def _parse_delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_bodies(read_table(spark, data_dir, "flight_files").drop("file_name"), FLIGHT_LINE)
 
 
-def _store_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
-    parsed = materialize(_parse_delivered_flights(out.spark, data_dir))
+def _write_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
+    parsed = store(_parse_delivered_flights(out.spark, data_dir))
     stored = out.write_all(
         delivered_flights=accepted_lines(parsed),
         rejected_flights=rejected_lines(parsed, ["file_id"]),
@@ -107,12 +107,12 @@ def _store_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
     return stored["delivered_flights"]
 
 
-def _store_delivered_lookup(data_dir: str, name: str, out: OutputFolder) -> DataFrame:
+def _write_delivered_lookup(data_dir: str, name: str, out: OutputFolder) -> DataFrame:
     delivered = read_table(out.spark, data_dir, "lookup_files").where(F.col("file_name") == f"{name}.csv")
-    return _store_lookup(parse_bodies(delivered, TABLES[name]), name, out)
+    return _write_lookup(parse_bodies(delivered, TABLES[name]), name, out)
 
 
-def _store_lookup(parsed: DataFrame, name: str, out: OutputFolder) -> DataFrame:
+def _write_lookup(parsed: DataFrame, name: str, out: OutputFolder) -> DataFrame:
     lines = materialize(validate_lookup(parsed))
     rejected = lines.where(F.isnotnull("reason")).select("file_name", "line_text", "reason", "n_lines")
     out.write(f"rejected_{name}", rejected)

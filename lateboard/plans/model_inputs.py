@@ -48,9 +48,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the 15 model features and both labels, and report how many flights lack a feature."""
-    inputs = ModelInputs.of(load_flights(spark, data_dir))
-    inputs.count_rows()
-    return inputs.matrix()
+    return ModelInputs.of(load_flights(spark, data_dir)).matrix()
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_flights(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the feature table's first rows by ``row_id``, without building the rest of it."""
     flights = load_flights(spark, data_dir)
-    first = materialize(flights.orderBy("row_id").limit(n))
+    last_id = flights.select("row_id").orderBy("row_id").limit(n).agg(F.max("row_id")).first()[0]
+    first = materialize(flights.where(F.col("row_id") <= F.lit(last_id)))
 
     def counts(feature: str) -> DataFrame:
         peers = flights.join(F.broadcast(first), list(CONGESTION_KEYS[feature]), "left_semi")

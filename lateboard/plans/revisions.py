@@ -10,7 +10,7 @@ from lateboard.flights.features import CONGESTION_KEYS, with_congestion
 from lateboard.sources.keyed_table import KeyedTable
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize
+from lateboard.workspace import store
 
 __all__ = ["refresh_congestion_features", "upsert_flight_revisions"]
 
@@ -24,7 +24,7 @@ def upsert_flight_revisions(spark: SparkSession, data_dir: str, out_dir: str | N
     table = KeyedTable(spark, OutputFolder.open(spark, out_dir, "upsert_flight_revisions").path("flights"), ["row_id"])
     if not table.exists():
         table.replace(revisions.as_unrevised(read_table(spark, data_dir, "flights")))
-    changes = materialize(revisions.record_changes(table.read(), read_table(spark, data_dir, "flight_revisions")))
+    changes = store(revisions.record_changes(table.read(), read_table(spark, data_dir, "flight_revisions")))
     if not changes.isEmpty():
         table.merge(changes)
     return table.read().drop("revised_at")
@@ -41,8 +41,6 @@ def refresh_congestion_features(spark: SparkSession, data_dir: str, out_dir: str
     if not table.exists():
         table.replace(with_congestion(revisions.congestion_slots(read_table(spark, data_dir, "flights"))))
     revised = revisions.latest_revisions(read_table(spark, data_dir, "flight_revisions"))
-    changes = materialize(revisions.congestion_changes(table.read(), revised))
-    if not changes.isEmpty():
-        table.merge(changes, delete_where=F.col("change_kind") == "removed")
+    changes = table.merge(revisions.congestion_changes(table.read(), revised), F.col("change_kind") == "removed")
     counts = (column for name in CONGESTION_KEYS for column in (f"old_{name}", f"{name} AS new_{name}"))
     return changes.where("change_kind != 'moved'").selectExpr("row_id", "change_kind", *counts)

@@ -7,50 +7,39 @@ LF or CRLF always ends a line, empty lines are skipped, and a file's first line
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lateboard.operators.lookups import KEY_ROWS, join_lookup
-from lateboard.workspace import materialize
+from lateboard.sources.csv_fields import column_names, type_lines
+from lateboard.workspace import materialize, store
 
-# Field texts that stand for a missing value.
-MISSING_TEXTS = ("", "NA", "NaN", "NULL")
+CHUNK_CHARACTERS = 1 << 20
 
-LINES_PER_CHUNK = 5_000
+_HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
-_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_WHOLE_NUMBER = r"\A[+-]?(\d+(\.0*)?|\.0+)\z"
 
-
-def parse_bodies(files: DataFrame, schema: StructType, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def parse_bodies(files: DataFrame, schema: StructType, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
     """Parse files that are stored whole in a ``body`` column.
 
     Returns one row per line after the header: the other columns of ``files``, ``line_text``,
-    ``reason`` (null if the line is good) and the typed fields. Lines are dealt out in chunks, so
-    one very long file is parsed by many tasks.
+    ``reason`` (null if the line is good) and the typed fields. Short files are parsed where they
+    lie. Long ones are cut at line ends and dealt out, so that many tasks share a very long file.
     """
     carried = [name for name in files.columns if name != "body"]
-    lines = F.col("lines")
-    last_chunk = F.floor(F.greatest(F.size(lines) - 2, F.lit(0)) / lines_per_chunk).cast("int")
-    chunks = F.transform(
-        F.sequence(F.lit(0), last_chunk),
-        lambda chunk_no: F.slice(lines, chunk_no * lines_per_chunk + 2, lines_per_chunk),
-    )
-    laid_out = (
-        files.select(*carried, F.array_remove(F.split("body", r"\r?\n"), "").alias("lines"))
-        .select(*carried, F.get(lines, 0).alias("header"), F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .repartition(*carried, "chunk_no")
-        .transform(_with_layout, schema)
-        .select(*carried, "n_fields", "positions", F.explode("chunk").alias("line_text"))
-    )
-    return _parse_lines(laid_out, carried, schema)
+    is_long = F.octet_length("body") > chunk_characters
+    lines = F.regexp_replace("body", _HEADER, "")
+    chunks = F.regexp_extract_all(lines, F.lit(rf"(?s).{{1,{chunk_characters}}}+[^\n]*+\n?"), 0)
+    headed = files.withColumn("header", F.regexp_extract("body", _HEADER, 1))
+    short = headed.where(~is_long).select(*carried, "header", lines.alias("text"))
+    long = headed.where(is_long).select(*carried, "header", F.posexplode(chunks).alias("chunk_no", "text"))
+    return _parse_texts(short.unionByName(long.repartition(*carried, "chunk_no").drop("chunk_no")), schema)
 
 
 def parse_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,76 +51,44 @@ def parse_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
-    # The checkpoint pins the line numbers, which both passes below must agree on.
-    lines = materialize(text.where(F.col("line_text") != ""))
+    # Storing the lines pins their numbers, which both passes below must agree on.
+    lines = store(text.where(F.col("text") != ""))
     first_lines = lines.groupBy("file_name").agg(
-        F.min(F.struct("split_start", "line_id", "line_text")).alias("first"), F.count("*").alias(KEY_ROWS)
+        F.min(F.struct("split_start", "line_id", "text")).alias("first"), F.count("*").alias(KEY_ROWS)
     )
-    headers = first_lines.select(
-        "file_name", KEY_ROWS, F.col("first.line_id").alias("header_id"), F.col("first.line_text").alias("header")
-    )
-    laid_out = join_lookup(lines, materialize(_with_layout(headers, schema)), ["file_name"])
-    return _parse_lines(laid_out.where("line_id != header_id"), ["file_name", "line_id"], schema)
+    headers = first_lines.selectExpr("file_name", KEY_ROWS, "first.line_id AS header_id", "first.text AS header")
+    headed = join_lookup(lines, materialize(headers), ["file_name"]).where("line_id != header_id")
+    return _parse_texts(headed.select("file_name", "line_id", "header", "text"), schema)
 
 
 def missing_columns(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per file and expected column that the header in its ``body`` lacks."""
-    header = F.regexp_extract("body", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
-    lacking = F.array_except(F.lit(list(expected)), _column_names(header))
-    return files.withColumn("missing_column", F.explode(lacking)).drop("body")
-
 
-def _split_fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+    @F.arrow_udf("array<string>")
+    def lacking(headers: pa.Array) -> pa.Array:
+        coded = headers.dictionary_encode()
+        present = (set(column_names(header)) for header in coded.dictionary.to_pylist())
+        gaps = pa.array([[name for name in expected if name not in names] for names in present], pa.list_(pa.string()))
+        return gaps.take(coded.indices)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))
+    return files.withColumn("missing_column", F.explode(lacking(F.regexp_extract("body", _HEADER, 1)))).drop("body")
 
 
-def _column_names(header: Column) -> Column:
-    return _split_fields(F.lower(F.regexp_replace(header, _BYTE_ORDER_MARK, "")))
+def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Parse each ``text``, a run of whole lines, by its ``header``. Other columns are carried along."""
+    carried, arrow_schema = texts.drop("header", "text").schema, to_arrow_schema(schema)
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for header in batch["header"].unique():
+                own = batch.filter(pc.equal(batch["header"], header))
+                lines = pc.split_pattern(pc.replace_substring(own["text"], "\r\n", "\n"), "\n")
+                has_text = pc.not_equal(lines.flatten(), "")
+                owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
+                origins = {name: own[name].take(owners) for name in carried.names}
+                yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header.as_py(), arrow_schema)})
 
-def _with_layout(headers: DataFrame, schema: StructType) -> DataFrame:
-    """Replace ``header`` with its field count and each schema column's position, -1 if absent."""
-    names = F.col("names")
-    positions = F.transform(F.lit(schema.names), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return (
-        headers.withColumn("names", _column_names(F.col("header")))
-        .withColumns({"n_fields": F.size(names), "positions": positions})
-        .drop("header", "names")
-    )
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    """The field's value, or null if its text is not valid for the type."""
-    if isinstance(data_type, StringType):
-        return text
-    if isinstance(data_type, DoubleType):
-        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    if isinstance(data_type, IntegerType):
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("double").try_cast("int"))
-    raise TypeError(f"CSV fields must be string, int or double, not {data_type.simpleString()}")
-
-
-def _parse_lines(lines: DataFrame, carried: Sequence[str], schema: StructType) -> DataFrame:
-    def text_at(position: Column) -> Column:
-        text = F.get("fields", position)
-        return F.when(~text.isin(*MISSING_TEXTS), text)
-
-    texts = lines.withColumn("fields", _split_fields(F.col("line_text"))).select(
-        *carried,
-        "line_text",
-        (F.size("fields") == F.col("n_fields")).alias("fits_header"),
-        # A generator stops later filters from being pushed down and splitting the line once per field.
-        F.explode(F.array(F.transform("positions", text_at))).alias("texts"),
-    )
-    text_of = {field.name: F.col("texts")[index] for index, field in enumerate(schema)}
-    typed = texts.withColumns({field.name: _typed(text_of[field.name], field.dataType) for field in schema})
-    unreadable = reduce(operator.or_, (text.isNotNull() & F.isnull(name) for name, text in text_of.items()))
-    reason = F.when(~F.col("fits_header"), "field_count").when(unreadable, "bad_number")
-    return typed.select(*carried, "line_text", reason.alias("reason"), *schema.names)
+    verdict = [StructField("line_text", StringType()), StructField("reason", StringType())]
+    return texts.mapInArrow(parse, StructType([*carried, *verdict, *schema]))

@@ -20,3 +20,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if there is one already."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
+    """Have a scratch folder that this process just wrote removed when the process ends."""
+    file_system, location = _locate(spark, scratch_path)
+    file_system.deleteOnExit(location)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateboard.operators.columns import require_columns
 from lateboard.operators.ordering import latest_per_key
 from lateboard.sources.files import create_marker, find_paths
 
@@ -43,7 +44,7 @@ class KeyedTable:
         snapshot = self.spark.read.parquet(snapshot_folder)
         if not change_folders:
             return snapshot
-        changes = self.spark.read.parquet(*change_folders)
+        changes = self.spark.read.parquet(*change_folders).select(*snapshot.columns, _VERSION, _DELETED)
         untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
         latest = changes if len(change_folders) == 1 else latest_per_key(changes, self.keys, [_VERSION])
         changed = latest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
@@ -51,24 +52,30 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(rows, self._next_version(), _SNAPSHOT)
+        self._commit(self._write(rows, self._next_version(), _SNAPSHOT))
 
-    def merge(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace ``rows``, one per key; those matching ``delete_where`` remove their key."""
+    def merge(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
+        """Insert or replace ``rows``, one per key; those matching ``delete_where`` remove their key.
+
+        Returns ``rows`` as stored, with any columns beyond the table's. No rows change nothing.
+        """
         snapshot_folder, *change_folders = self._live_folders()
-        version = self._next_version()
-        changes = rows.select(
-            *self.spark.read.parquet(snapshot_folder).columns,
-            F.lit(version).alias(_VERSION),
-            F.coalesce(F.lit(delete_where), F.lit(False)).alias(_DELETED),
-        )
-        self._commit(changes, version, _CHANGES)
-        if len(change_folders) + 1 >= self.max_change_sets:
-            self.replace(self.read())
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        require_columns(rows, self.spark.read.parquet(snapshot_folder).columns, "The change set")
+        version, is_deleted = self._next_version(), F.coalesce(F.lit(delete_where), F.lit(False))
+        folder = self._write(rows.withColumns({_VERSION: F.lit(version), _DELETED: is_deleted}), version, _CHANGES)
+        changes = self.spark.read.schema(rows.schema).parquet(folder)
+        if not changes.isEmpty():
+            self._commit(folder)
+            if len(change_folders) + 1 >= self.max_change_sets:
+                self.replace(self.read())
+        return changes
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{self.path}/{version:09d}-{kind}"
         rows.write.mode("overwrite").parquet(folder)
+        return folder
+
+    def _commit(self, folder: str) -> None:
         create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def _folders(self) -> list[str]:

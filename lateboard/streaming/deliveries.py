@@ -16,7 +16,7 @@ from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_LINE
 from lateboard.sources.tables import stream_table
 from lateboard.streaming.sinks import append_batch, catch_up, read_batches
-from lateboard.workspace import materialize, run_concurrently
+from lateboard.workspace import run_concurrently, store
 
 __all__ = ["stream_flight_files"]
 
@@ -31,7 +31,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     out = OutputFolder.open(spark, out_dir, "stream_flight_files")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_bodies(files.drop("file_name"), FLIGHT_LINE))
+        parsed = store(parse_bodies(files.drop("file_name"), FLIGHT_LINE))
         tables = {
             "delivered_flights": accepted_lines(parsed),
             "rejected_flights": rejected_lines(parsed, ["file_id"]),

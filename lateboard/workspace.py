@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lateboard.sources.files import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Key = TypeVar("Key", bound=Hashable)
@@ -49,12 +52,30 @@ def _local_folder(master: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Checkpoint ``df`` in the shared folder, where it outlives any executor. Keeps its partitions."""
     shared_folder(df.sparkSession)
     # Renaming gives the columns a new identity, so the result can be joined back to its own source.
     return df.toDF(*df.columns).checkpoint(eager=True)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that each pass over a large result reads only its columns.
+
+    The files are removed when the process ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal rows out before costly work on each, if they would otherwise leave most cores idle."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few in-memory rows, such as model parameters, that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

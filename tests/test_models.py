@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lateboard.flights.models import FEATURES, DelayModel
-from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, Predictor, TooFewRows, fit_classifier, fit_regressor, lay_out
+from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, Predictor, TooFewRows, fit_classifier, fit_regressor
 from lateboard.plans.timetable import score_planned_flights, score_timetable
 from lateboard.sources.tables import read_table
 from tests import brute_force
@@ -39,7 +39,7 @@ def test_a_sharded_forest_has_all_its_trees_and_reloads_exactly(spark, planted,
 def test_a_fit_does_not_depend_on_how_its_rows_arrived(planted):
     def predictions(rows):
         columns = ModelColumns(["id"], ["noise", "signal"], "y")
-        return fit_classifier("forest", lay_out(rows, ["id"], 40_000), columns, SMALL_MODELS).predict(planted, "chance")
+        return fit_classifier("forest", rows, columns, SMALL_MODELS).predict(planted, "chance")
 
     assert_same_rows(predictions(planted), predictions(planted.repartition(5)), tolerance=1e-12)
 

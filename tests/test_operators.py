@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateboard.operators.graphs import connected_components
-from lateboard.operators.lookups import KEY_ROWS, join_lookup
+from lateboard.operators.lookups import KEY_ROWS, join_lookup, join_salted
 from lateboard.operators.ordering import SortedRows, latest_per_key, mark_best, number_rows, top_k
 from lateboard.workspace import materialize, small_table
 from tests.sessions import session_settings
@@ -38,6 +38,13 @@ def test_hot_and_null_keys_stay_spread_when_a_lookup_is_too_large_to_broadcast(s
     assert sizes.max() < 9_000 / 5
 
 
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large):
+    rows, partners = skewed_rows(spark), spark.range(-1, 300).selectExpr("id AS key", "id * 2 AS double")
+    joined = join_salted(rows, partners, "key")
+    assert sorted(joined.collect()) == sorted(rows.join(partners, "key").collect())
+    assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() < 2_400
+
+
 def test_ordered_totals_carry_across_ranges(spark, either_plan):
     rng = np.random.default_rng(0)
     frame = pd.DataFrame({"g": rng.choice(list("aaaaabc"), 300), "x": rng.permutation(300), "n": rng.integers(9, size=300)})
@@ -71,7 +78,7 @@ def test_the_latest_row_wins_and_null_is_earliest(spark):
 
 
 @pytest.mark.parametrize("chain_length", [2, 150])
-def test_components_of_shuffled_chains(spark, chain_length):
+def test_components_of_shuffled_chains(spark, either_plan, chain_length):
     chains = np.random.default_rng(1).permutation(3 * chain_length).reshape(3, -1).tolist()
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(999, 999)]
     roots = connected_components(small_table(spark, edges * 2, "a long, b long"))
