@@ -8,7 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from pathlib import Path
 from typing import TypeVar
 
@@ -86,7 +86,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def run_concurrently(
     spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]], at_once: int = 8
 ) -> dict[Key, Result]:
-    """Submit independent Spark actions side by side, and return their results by key."""
+    """Submit independent Spark actions side by side, and return their results by key.
+
+    Once one fails, those that have not started are dropped, and the failure is raised.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in tasks.items()}
-        return {key: future.result() for key, future in running.items()}
+        wait(running.values(), return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    return {key: future.result() for key, future in running.items()}
