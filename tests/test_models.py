@@ -22,11 +22,11 @@ from tests.sessions import run_jobs
 def planted(spark):
     """Only ``signal`` says anything about the labels."""
     columns = ["id", "id % 10 AS signal", "hash(id) % 100 AS noise", "int(id % 10 > 7) AS y", "id % 10 * 5D AS minutes"]
-    return spark.range(3_000).selectExpr(*columns)
+    return spark.range(23_000).selectExpr(*columns)
 
 
 def test_a_sharded_forest_has_all_its_trees_and_reloads_exactly(spark, planted, tmp_path):
-    settings = replace(SMALL_MODELS, regressor_trees=7, min_shard_rows=1_000, min_leaf_rows=5)
+    settings = replace(SMALL_MODELS, regressor_trees=7)
     forest = fit_regressor("forest", planted, ModelColumns(["id"], ["noise", "signal"], "minutes"), settings)
     assert [part.getNumTrees for part in forest.parts] == [3, 2, 2]
     assert forest.importances() == {"noise": 0, "signal": 1}
@@ -44,6 +44,14 @@ def test_a_fit_does_not_depend_on_how_its_rows_arrived(planted):
     assert_same_rows(predictions(planted), predictions(planted.repartition(5)), tolerance=1e-12)
 
 
+@pytest.mark.parametrize("tolerance, n_trees", [(3e-4, 1), (None, 4)])
+def test_boosting_ends_once_it_has_converged_unless_told_otherwise(planted, tolerance, n_trees):
+    settings = replace(SMALL_MODELS, boosting_tolerance=tolerance)
+    boosted = fit_regressor("boosted", planted, ModelColumns(["id"], ["signal"], "minutes"), settings)
+    assert boosted.parts[0].getNumTrees == n_trees
+    assert boosted.predict(planted, "guess").where("abs(guess - minutes) > 1e-9").isEmpty()
+
+
 def test_a_trial_run_fits_a_sample(planted):
     columns = ModelColumns(["id"], ["signal"], "y")
     assert fit_classifier("logistic", planted, columns, replace(SMALL_MODELS, trial_rows=200)).scaler.n_rows == 200
