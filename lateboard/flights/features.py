@@ -19,6 +19,7 @@ DELAY_THRESHOLD_MINUTES = 15
 
 CALENDAR_FEATURES = ("day_period", "dep_hour", "season", "is_weekend", "is_holiday", "near_holiday")
 
+ROW_ID = ("row_id",)
 AIRPORT_HOUR = ("origin_airport", "fl_date", "dep_hour")
 ROUTE = ("origin_airport", "destination_airport")
 
@@ -66,7 +67,7 @@ def with_congestion(flights: DataFrame, tables: Mapping[str, DataFrame] | None =
     would under a window.
     """
     for feature, counts in (tables or congestion_tables(flights)).items():
-        flights = join_lookup(flights, counts, CONGESTION_KEYS[feature])
+        flights = join_lookup(flights, counts, CONGESTION_KEYS[feature], ROW_ID)
     return flights
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lateboard.flights.features import (
     CONGESTION_KEYS,
+    ROW_ID,
     congestion_tables,
     with_congestion,
     with_congestion_placeholders,
@@ -23,7 +24,6 @@ from lateboard.workspace import run_concurrently, small_table, store
 
 log = logging.getLogger(__name__)
 
-ROW_ID = ("row_id",)
 FOLDS = 3
 
 # Everything here is known before departure.
@@ -72,7 +72,7 @@ def report_incomplete(flights: DataFrame) -> int:
 def encode(featured: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the five code columns."""
     fixed = {f"{name}_enc": map_values(F.col(name), mapping) for name, mapping in FIXED_CODES.items()}
-    return apply_codes(featured, codes, LEARNED_CODES).withColumns(fixed)
+    return apply_codes(featured, ROW_ID, codes, LEARNED_CODES).withColumns(fixed)
 
 
 def classifier(kind: str, settings: ModelSettings, balanced: bool = True) -> Fit:

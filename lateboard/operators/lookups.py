@@ -34,12 +34,15 @@ def join_dimension(
     return joined.select(*rows.columns, *attributes.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], ids: Sequence[str] = (), hot_keys: int = HOT_KEYS
+) -> DataFrame:
     """Add the columns of a materialized lookup that was derived from the data and may grow with it.
 
     The lookup has one row per key and a ``KEY_ROWS`` column. It is measured, and broadcast if it
     is small enough. Otherwise only its ``hot_keys`` busiest keys are broadcast and the rest is
-    shuffled, so no shuffled key holds more than ``1 / hot_keys`` of the rows.
+    shuffled, so no shuffled key holds more than ``1 / hot_keys`` of the rows. The rows of hot keys
+    are then spread out by their ``ids``, or without any, by all their columns.
     """
     keys, spark = list(keys), rows.sparkSession
     added = [name for name in lookup.columns if name not in (*keys, KEY_ROWS)]
@@ -51,8 +54,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_key
     hot = busiest.select(*keys, F.struct(*added).alias("_hot"))
     # This salt is always -1, but as a literal Spark would take it out of the shuffle's key.
     rest = lookup.select(*keys, F.least(F.lit(-1), KEY_ROWS).alias("_salt"), F.struct(*added).alias("_rest"))
-    # Rows that need nothing from the shuffle get a salt that matches nothing and keeps them spread out.
-    salt = F.when(F.isnull("_hot") & all_present(keys), -1).otherwise(_run_of_rows())
+    # Rows that need nothing from the shuffle get a salt that is never negative, and so matches nothing.
+    scattered = F.shiftrightunsigned(F.xxhash64(*(ids or rows.columns)), 1)
+    salt = F.when(F.isnull("_hot") & all_present(keys), -1).otherwise(scattered)
     joined = (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", salt)
@@ -65,20 +69,18 @@ def join_salted(many: DataFrame, one: DataFrame, key: str, hot_share: float = 0.
     """An inner join of two large tables, of which ``many`` may pile its rows on a few keys.
 
     A sketch finds every key with over ``hot_share`` of the rows. Those keys' rows are spread over
-    all shuffle partitions, and their partner in ``one`` is copied to each.
+    all shuffle partitions, and their partner in ``one`` is copied to each. Rows are salted by
+    position, which also parts identical ones; ``many`` must therefore come straight from storage,
+    where a retried task finds them in the same order.
     """
     salts = _shuffle_partitions(many.sparkSession)
     is_hot = F.col(key).isin(many.where(F.isnotnull(key)).freqItems([key], hot_share).first()[0])
-    salted = many.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(_run_of_rows()), salts)).otherwise(0))
+    scattered = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
+    salted = many.withColumn("_salt", F.when(is_hot, scattered).otherwise(0))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
-def _run_of_rows() -> Column:
-    """A number that changes every few hundred rows of a partition, so it also parts identical rows."""
-    return F.shiftright(F.monotonically_increasing_id(), 8)
-
-
 def _measure(lookup: DataFrame) -> tuple[int, float]:
     """The lookup's size as Spark holds it, a word per field plus text and arrays, and its mean ``KEY_ROWS``."""
     row_bytes = F.lit(8 * len(lookup.columns))

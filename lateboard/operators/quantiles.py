@@ -102,6 +102,7 @@ def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], rank_error: float = 0.0002
 ) -> DataFrame:
     """Sketched quantiles in one pass and bounded memory, with each column's exact size and range."""
+
     def summarize(name: str) -> dict:
         value = F.col(name).cast("double")
         estimates = F.percentile_approx(value, list(probabilities.values()), round(1 / rank_error))

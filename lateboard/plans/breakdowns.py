@@ -51,7 +51,7 @@ def delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank carriers by mean arrival delay and by share of delayed flights."""
     totals = delay_totals(load_labelled(spark, data_dir), ["airline"])
     ranking = breakdowns.airline_ranking(totals, read_table(spark, data_dir, "airlines"))
-    return ranking.select("airline_name", *_RATES, "n_flights", "mean_rank", "rate_rank")
+    return ranking.select("airline_name", *_RATES, "n_flights", "mean_rank", "rate_rank").orderBy("mean_rank")
 
 
 def worst_and_best_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def worst_and_best_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank origin states by mean arrival delay, and the worst twenty again by delayed share."""
     ranking = breakdowns.state_ranking(_origin_totals(spark, data_dir), read_table(spark, data_dir, "airports"))
-    return ranking.select("origin_state", *_RATES, "n_flights", "mean_rank", "top20_rate_rank", "n_states")
+    lines = ranking.select("origin_state", *_RATES, "n_flights", "mean_rank", "top20_rate_rank", "n_states")
+    return lines.orderBy("mean_rank")
 
 
 def airport_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +104,19 @@ def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean arrival delay by reported day of the week."""
     days = group_lateness(load_labelled(spark, data_dir), ["day_of_week"])
     name = weekday_name(F.col("day_of_week"))
-    return days.select("day_of_week", name.alias("weekday_name"), "n_rows", "mean_delay")
+    return days.select("day_of_week", name.alias("weekday_name"), "n_rows", "mean_delay").orderBy("day_of_week")
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean arrival delay by scheduled departure hour."""
-    return group_lateness(load_flights(spark, data_dir), ["dep_hour"]).select("dep_hour", "n_rows", "mean_delay")
+    hours = group_lateness(load_flights(spark, data_dir), ["dep_hour"])
+    return hours.select("dep_hour", "n_rows", "mean_delay").orderBy("dep_hour")
 
 
 def delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean arrival delay and delayed share by reported month."""
-    return group_lateness(load_labelled(spark, data_dir), ["month"]).select("month", "n_rows", *_RATES)
+    months = group_lateness(load_labelled(spark, data_dir), ["month"])
+    return months.select("month", "n_rows", *_RATES).orderBy("month")
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +133,7 @@ def delay_by_period_and_season(spark: SparkSession, data_dir: str) -> DataFrame:
         listed = in_listed_order(roll_up(totals, [factor]), factor, orders[factor]).fillna(0, "n_rows")
         return listed.selectExpr(f"'{factor}' AS factor", "ordinal", f"{factor} AS label", "n_rows", "mean_delay")
 
-    return union_all(map(lines, orders))
+    return union_all(map(lines, orders)).orderBy("factor", "ordinal")
 
 
 def delay_by_holiday_and_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def delay_by_holiday_and_weekend(spark: SparkSession, data_dir: str) -> DataFram
         for factor, names in labels.items()
     )
     totals = delay_totals(load_flights(spark, data_dir), ["is_holiday", "is_weekend"]).select("*", factors)
-    return roll_up(totals, ["factor", "flag", "label"]).drop("n_flights")
+    return roll_up(totals, ["factor", "flag", "label"]).drop("n_flights").orderBy("factor", "flag")
 
 
 def _origin_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ def process_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = OutputFolder.open(spark, out_dir, "process_raw_files")
     tasks = {name: partial(_write_delivered_lookup, data_dir, name, out) for name in LOOKUPS}
     tables = run_concurrently(spark, {"flights": partial(_write_delivered_flights, data_dir, out), **tasks})
-    features = feature_table(clean(tables["flights"]), tables["airlines"], tables["airports"])
-    return out.write_csv("processed_flights", features)
+    flights = clean(tables["flights"]).withColumn("row_id", F.monotonically_increasing_id())
+    features = feature_table(flights, tables["airlines"], tables["airports"])
+    return out.write_csv("processed_flights", features.drop("row_id"))
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateboard.flights.models import FIXED_CODES, FOLDS, LEARNED_CODES, ROW_ID, ModelInputs, is_late
+from lateboard.flights.features import ROW_ID
+from lateboard.flights.models import FIXED_CODES, FOLDS, LEARNED_CODES, ModelInputs, is_late
 from lateboard.functions.calendar import hhmm_hour
 from lateboard.functions.values import map_values
 from lateboard.ml.encoding import fit_codes

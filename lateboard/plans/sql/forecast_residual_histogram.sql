@@ -8,7 +8,9 @@ WITH observed AS (
     GROUP BY forecaster
 ), binned AS (
     -- Whole millionths keep a value on an edge from being rounded across it.
-    SELECT forecaster, least(60, 1 + ((value - low) * 1e6)::HUGEINT * 60 // ((high - low) * 1e6)::HUGEINT) AS bin_no, value
+    SELECT
+        forecaster, value,
+        least(60, 1 + ((value - low) * 1e6)::HUGEINT * 60 // ((high - low) * 1e6)::HUGEINT) AS bin_no
     FROM observed JOIN ranges USING (forecaster)
 )
 SELECT

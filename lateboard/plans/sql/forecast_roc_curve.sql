@@ -15,7 +15,8 @@ WITH steps AS (
         AND (row_number() OVER falling = 1
             OR lead([negatives, positives]) OVER falling IS DISTINCT FROM [negatives, positives])
 )
-SELECT forecaster, row_number() OVER (PARTITION BY forecaster ORDER BY threshold DESC) AS point_no, * EXCLUDE (forecaster)
+SELECT
+    forecaster, row_number() OVER (PARTITION BY forecaster ORDER BY threshold DESC) AS point_no, * EXCLUDE (forecaster)
 FROM corners
 UNION ALL
 SELECT DISTINCT forecaster, 0, NULL::DOUBLE, 0, 0, 0, 0 FROM corners

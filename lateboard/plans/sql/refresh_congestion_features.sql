@@ -3,7 +3,8 @@ WITH merged AS {{upsert_flight_revisions}}, earlier AS {{congestion_features}},
 )
 SELECT
     row_id,
-    CASE WHEN earlier.row_id IS NULL THEN 'added' WHEN later.row_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN earlier.row_id IS NULL THEN 'added' WHEN later.row_id IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_kind,
     earlier.flights_same_hour_origin AS old_flights_same_hour_origin,
     later.flights_same_hour_origin AS new_flights_same_hour_origin,
     earlier.route_popularity AS old_route_popularity,

@@ -3,7 +3,8 @@ WITH records AS (
     FROM {{build_feature_table}}
     UNION ALL
     SELECT
-        'planned', plan_id, month, day_of_week, floor(scheduled_departure / 100), distance, if(isnan(scheduled_time), NULL, scheduled_time)
+        'planned', plan_id, month, day_of_week, floor(scheduled_departure / 100), distance,
+        if(isnan(scheduled_time), NULL, scheduled_time)
     FROM planned_flights
 ), stacked AS (
     SELECT * FROM records

@@ -1,6 +1,7 @@
 WITH features AS {{build_feature_table}}, states AS (
     SELECT
-        origin_state, avg(arrival_delay) AS mean_delay, avg(is_delayed) AS delay_rate, count(flight_number) AS n_flights,
+        origin_state, avg(arrival_delay) AS mean_delay, avg(is_delayed) AS delay_rate,
+        count(flight_number) AS n_flights,
         row_number() OVER (ORDER BY mean_delay DESC, origin_state)::INT AS mean_rank
     FROM features
     WHERE origin_state IS NOT NULL

@@ -3,7 +3,8 @@ WITH present AS (
 ), observed AS (
     SELECT column_name, least(greatest(value, bounds[1]), bounds[2]) AS value
     FROM present
-    JOIN (SELECT column_name, quantile_cont(value, [0.01, 0.99]) AS bounds FROM present GROUP BY ALL) USING (column_name)
+    JOIN (SELECT column_name, quantile_cont(value, [0.01, 0.99]) AS bounds FROM present GROUP BY ALL)
+        USING (column_name)
 ), ranges AS (
     SELECT
         column_name, min(value) - if(min(value) = max(value), 0.5, 0) AS low,
@@ -12,7 +13,9 @@ WITH present AS (
     GROUP BY column_name
 ), binned AS (
     -- Whole millionths keep a value on an edge from being rounded across it.
-    SELECT column_name, least(60, 1 + ((value - low) * 1e6)::HUGEINT * 60 // ((high - low) * 1e6)::HUGEINT) AS bin_no, value
+    SELECT
+        column_name, value,
+        least(60, 1 + ((value - low) * 1e6)::HUGEINT * 60 // ((high - low) * 1e6)::HUGEINT) AS bin_no
     FROM observed JOIN ranges USING (column_name)
 )
 SELECT

@@ -1,5 +1,7 @@
 WITH features AS {{build_feature_table}}, origins AS (
-    SELECT origin_airport, avg(arrival_delay) AS mean_delay, avg(is_delayed) AS delay_rate, count(flight_number) AS n_flights
+    SELECT
+        origin_airport,
+        avg(arrival_delay) AS mean_delay, avg(is_delayed) AS delay_rate, count(flight_number) AS n_flights
     FROM features
     WHERE origin_airport IS NOT NULL
     GROUP BY origin_airport

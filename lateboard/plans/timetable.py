@@ -69,7 +69,8 @@ def score_timetable(planned: DataFrame, delay_classifier: DelayModel, delay_regr
 
 def _with_features(planned: DataFrame, route_counts: DataFrame) -> DataFrame:
     """Hourly congestion comes from the timetable itself; route popularity from the past, 0 for a new route."""
-    dated = with_calendar(nans_to_nulls(planned).withColumn("fl_date", flight_date()))
+    flights = nans_to_nulls(planned).withColumnRenamed("plan_id", "row_id")
+    dated = with_calendar(flights.withColumn("fl_date", flight_date()))
     hour_counts = materialize(count_congestion(dated, "flights_same_hour_origin"))
     featured = with_congestion(dated, {"flights_same_hour_origin": hour_counts, "route_popularity": route_counts})
     return featured.withColumn("route_popularity", F.when(all_present(ROUTE), F.coalesce("route_popularity", F.lit(0))))
@@ -79,4 +80,4 @@ def _score(featured: DataFrame, models: dict[str, DelayModel | None]) -> DataFra
     scored = featured.withColumn("scorable", has_all_features())
     for output, model in models.items():
         scored = model.predict(scored, output) if model else scored.withColumn(output, F.lit(None).cast("double"))
-    return scored.select("plan_id", *CONGESTION_KEYS, "scorable", *models)
+    return scored.select(F.col("row_id").alias("plan_id"), *CONGESTION_KEYS, "scorable", *models)

@@ -59,7 +59,7 @@ def parse_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         F.min(F.struct("split_start", "line_id", "text")).alias("first"), F.count("*").alias(KEY_ROWS)
     )
     headers = first_lines.selectExpr("file_name", KEY_ROWS, "first.line_id AS header_id", "first.text AS header")
-    headed = join_lookup(lines, materialize(headers), ["file_name"]).where("line_id != header_id")
+    headed = join_lookup(lines, materialize(headers), ["file_name"], ["line_id"]).where("line_id != header_id")
     return _parse_texts(headed.select("file_name", "line_id", "header", "text"), schema)
 
 
@@ -88,7 +88,8 @@ def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
                 has_text = pc.not_equal(lines.flatten(), "")
                 owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
                 origins = {name: own[name].take(owners) for name in carried.names}
-                yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header.as_py(), arrow_schema)})
+                fields = type_lines(lines, header.as_py(), arrow_schema)
+                yield pa.record_batch({**origins, "line_text": lines, **fields})
 
     verdict = [StructField("line_text", StringType()), StructField("reason", StringType())]
     return texts.mapInArrow(parse, StructType([*carried, *verdict, *schema]))

@@ -20,7 +20,7 @@ from lateboard.workspace import run_concurrently, store
 
 __all__ = ["stream_flight_files"]
 
-LEDGER_SCHEMA = "file_id bigint, file_name string, n_accepted bigint, n_rejected bigint, n_clean bigint, n_delayed bigint"
+LEDGER_SCHEMA = "file_id long, file_name string, n_accepted long, n_rejected long, n_clean long, n_delayed long"
 
 
 def stream_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def stream_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
             "rejected_flights": rejected_lines(parsed, ["file_id"]),
             "ledger": _ledger(files, parsed),
         }
-        run_concurrently(spark, {name: partial(append_batch, out, name, batch_id, rows) for name, rows in tables.items()})
+        appends = {name: partial(append_batch, out, name, batch_id, rows) for name, rows in tables.items()}
+        run_concurrently(spark, appends)
 
     catch_up(stream_table(spark, data_dir, "flight_files").writeStream.foreachBatch(ingest), out)
     return read_batches(out, "ledger", StructType.fromDDL(LEDGER_SCHEMA))

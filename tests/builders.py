@@ -26,7 +26,7 @@ AIRLINES = [
 ]
 
 AIRPORTS = [
-    {"iata_code": "AAA", "airport": "North\r\nField\n", "city": "NA", "state": "N", "latitude": 1.5, "longitude": -2.25},
+    {"iata_code": "AAA", "airport": "Far\r\nField\n", "city": "NA", "state": "N", "latitude": 1.5, "longitude": -2.25},
     {"iata_code": "BBB", "airport": "L'Est ", "city": "", "state": "E", "latitude": NAN, "longitude": None},
     {"iata_code": "CCC", "airport": "#3", "city": None, "state": None, "latitude": 0.1, "longitude": 1e-7},
     {"iata_code": "ZZZ", "airport": "Unused", "city": "Far", "state": "W", "latitude": 9.0, "longitude": 9.0},
@@ -108,15 +108,16 @@ def awkward_flights(count: int, seed: int = 1) -> list[dict]:
         **dict.fromkeys(["departure_delay", "arrival_delay", "scheduled_time", "elapsed_time", "taxi_out"], minutes),
         **dict.fromkeys(["air_system_delay", "airline_delay", "late_aircraft_delay"], [None] * 6 + minutes[3:]),
     }
-    varied = [flight(row_id, **{name: rng.choice(values) for name, values in choices.items()}) for row_id in range(count)]
+    changes = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
     # A third of the rows are copies of one flight.
-    return [flight(row["row_id"]) if row["row_id"] % 3 == 2 else row for row in varied]
+    return [flight(row_id) if row_id % 3 == 2 else flight(row_id, **changes[row_id]) for row_id in range(count)]
 
 
 def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(2)
     revisions = [
-        revision(number, rng.randrange(370, 410), rng.choice([None, 1, 2]), **{name: row.get(name) for name in FLIGHT_COLUMNS})
+        revision(number, rng.randrange(370, 410), rng.choice([None, 1, 2]))
+        | {name: row.get(name) for name in FLIGHT_COLUMNS}
         for number, row in enumerate(awkward_flights(70, seed=3))
     ]
     forecasts = [

@@ -143,11 +143,12 @@ def test_saved_models_score_the_timetable(spark, request, folder, tmp_path):
     flown = brute_force.sql_frame("clean_flights", data_dir).groupby(route).flight_number.count().rename("flown")
     popularity = plans.join(flown, on=route).flown.fillna(0).where(plans[route].notna().all(axis=1))
     day = pd.to_datetime(plans[["year", "month", "day"]].where(plans.day > 0), errors="coerce")
-    same_hour = plans.groupby([plans.origin_airport, day, plans.scheduled_departure // 100]).flight_number.transform("count")
+    hour = plans.scheduled_departure // 100
+    same_hour = plans.groupby([plans.origin_airport, day, hour]).flight_number.transform("count")
     np.testing.assert_array_equal(plans.route_popularity, popularity)
     np.testing.assert_array_equal(plans.flights_same_hour_origin, same_hour)
 
-    complete = plans[["day_of_week", "distance", "scheduled_time"]].notna().all(axis=1) & (same_hour + popularity).notna()
+    complete = (plans.day_of_week + plans.distance + plans.scheduled_time + same_hour + popularity).notna()
     assert plans.scorable.equals(complete)
     assert plans.delay_probability.between(0, 1).equals(complete)
     assert np.isfinite(plans.minutes_if_late).equals(complete)

@@ -14,7 +14,8 @@ from tests.sessions import session_settings
 
 def skewed_rows(spark):
     """A third of the rows share one key, and another third have none."""
-    return spark.range(0, 9_000, numPartitions=48).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    rows = spark.range(0, 9_000, numPartitions=4)
+    return rows.selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
 
 
 def doubled_keys(rows):
@@ -47,7 +48,9 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large):
 
 def test_ordered_totals_carry_across_ranges(spark, either_plan):
     rng = np.random.default_rng(0)
-    frame = pd.DataFrame({"g": rng.choice(list("aaaaabc"), 300), "x": rng.permutation(300), "n": rng.integers(9, size=300)})
+    frame = pd.DataFrame(
+        {"g": rng.choice(list("aaaaabc"), 300), "x": rng.permutation(300), "n": rng.integers(9, size=300)}
+    )
     ordered = SortedRows.of(spark.createDataFrame(frame), [F.desc("x")], ["g"])
     got = ordered.with_next("following", F.col("n")).with_totals(n=F.col("n")).rows.toPandas()
     got = got.sort_values("x", ascending=False)
@@ -82,4 +85,4 @@ def test_components_of_shuffled_chains(spark, either_plan, chain_length):
     chains = np.random.default_rng(1).permutation(3 * chain_length).reshape(3, -1).tolist()
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(999, 999)]
     roots = connected_components(small_table(spark, edges * 2, "a long, b long"))
-    assert sorted(roots.collect()) == sorted((node, min(chain)) for chain in chains for node in chain if node > min(chain))
+    assert sorted(roots.collect()) == sorted((node, min(chain)) for chain in chains for node in sorted(chain)[1:])

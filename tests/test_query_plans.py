@@ -29,11 +29,19 @@ def test_a_breakdown_pushes_its_filters_down_and_reads_only_its_columns(plan_of)
 
 
 @pytest.mark.parametrize(
-    "job", ["enrich_flights", "model_matrix", "stratified_split", "winsorize_measures", "class_weights", "flight_pca_projection"]
+    "job",
+    [
+        "enrich_flights",
+        "model_matrix",
+        "stratified_split",
+        "winsorize_measures",
+        "class_weights",
+        "flight_pca_projection",
+    ],
 )
 def test_flights_get_their_columns_without_a_shuffle_or_python(plan_of, job):
-    row_by_row = {"Scan", "Filter", "Project", "BroadcastExchange", "BroadcastHashJoin", "ColumnarToRow", "AdaptiveSparkPlan"}
-    assert set(operators(plan_of(job))) <= row_by_row
+    row_by_row = {"Scan", "Filter", "Project", "ColumnarToRow", "AdaptiveSparkPlan"}
+    assert set(operators(plan_of(job))) <= row_by_row | {"BroadcastExchange", "BroadcastHashJoin"}
 
 
 def test_only_the_lookup_that_outgrows_the_threshold_is_shuffled(spark, plan_of):
