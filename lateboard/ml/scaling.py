@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from lateboard.workspace import small_table
 
+# A constant can show a deviation of this share of its value, from merging partitions.
+_ROUNDING_NOISE = 1e-14
+
 _SCHEMA = "position int, column_name string, mean double, scale double, n_rows bigint"
 
 
@@ -26,12 +29,12 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Nulls are skipped. A constant column gets scale 1, so that it becomes exactly 0."""
-        summaries = (f"struct(avg(`{c}`), stddev_pop(`{c}`), min(`{c}`), max(`{c}`))" for c in columns)
+        summaries = (f"struct(avg(`{name}`), stddev_pop(`{name}`), double(min(`{name}`)))" for name in columns)
         n_rows, *per_column = df.selectExpr("count(*)", *summaries).first()
-        moments = {
-            name: (mean, deviation) if lowest != highest else (None if lowest is None else float(lowest), 1.0)
-            for name, (mean, deviation, lowest, highest) in zip(columns, per_column)
-        }
+        moments = {}
+        for name, (mean, deviation, lowest) in zip(columns, per_column):
+            varies = lowest is not None and deviation > _ROUNDING_NOISE * abs(lowest)
+            moments[name] = (mean, deviation) if varies else (lowest, 1.0)
         return cls(moments, n_rows)
 
     @property

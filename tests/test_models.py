@@ -10,10 +10,11 @@ import pytest
 
 from lateboard.flights.models import FEATURES, DelayModel
 from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, Predictor, TooFewRows, fit_classifier, fit_regressor
+from lateboard.plans.classification import forest_delay_predictions
 from lateboard.plans.timetable import score_planned_flights, score_timetable
 from lateboard.sources.tables import read_table
 from tests import brute_force
-from tests.builders import SMALL_MODELS
+from tests.builders import SMALL_MODELS, flight, write_tables
 from tests.comparison import assert_same_rows
 from tests.sessions import run_jobs
 
@@ -63,6 +64,11 @@ def test_a_classifier_needs_both_classes(planted, kind):
         fit_classifier(kind, planted.where("y = 1"), ModelColumns(["id"], ["signal"], "y"))
 
 
+def test_flights_of_one_class_are_all_predicted_to_be_in_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path, flights=[flight(row_id, arrival_delay=30.0) for row_id in range(6)])
+    assert forest_delay_predictions(spark, data_dir).select("probability", "predicted").collect() == [(1, 1)] * 6
+
+
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
     jobs = [
