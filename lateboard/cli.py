@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 
 from lateboard.catalog import JOBS
-from lateboard.ml.supervised import ModelSettings
+from lateboard.ml.settings import ModelSettings
 from lateboard.session import build_session
 from lateboard.sources.outputs import OutputFolder
 

@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lateboard.workspace import store
+
+
+def store_lines(parsed: DataFrame) -> DataFrame:
+    """Parse once for several outputs. Only rejected lines keep their text."""
+    return store(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
+
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed fields of the good lines."""

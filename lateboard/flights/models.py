@@ -18,7 +18,9 @@ from lateboard.flights.features import (
 )
 from lateboard.functions.values import all_present, map_values
 from lateboard.ml.encoding import apply_codes, fit_codes
-from lateboard.ml.supervised import ModelColumns, ModelSettings, Predictor, fit_classifier, fit_regressor
+from lateboard.ml.predictor import Predictor
+from lateboard.ml.settings import ModelSettings
+from lateboard.ml.supervised import ModelColumns, fit_classifier, fit_regressor
 from lateboard.ml.validation import Fit
 from lateboard.workspace import run_concurrently, small_table, store
 

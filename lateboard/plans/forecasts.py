@@ -1,4 +1,4 @@
-"""Jobs that judge outside forecasters by what then happened to the flights."""
+"""Jobs that score outside forecasters by what then happened to the flights."""
 
 from __future__ import annotations
 

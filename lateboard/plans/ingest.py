@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateboard.flights.cleaning import clean
-from lateboard.flights.deliveries import accepted_lines, rejected_lines, validate_lookup
+from lateboard.flights.deliveries import accepted_lines, rejected_lines, store_lines, validate_lookup
 from lateboard.flights.features import feature_table
 from lateboard.sources.csv_lines import missing_columns, parse_bodies, parse_files
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_COLUMNS, FLIGHT_LINE, TABLES
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize, run_concurrently, store
+from lateboard.workspace import materialize, run_concurrently
 
 __all__ = [
     "flight_file_header_gaps",
@@ -86,7 +86,7 @@ def import_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = OutputFolder.open(spark, out_dir, "import_csv_folder")
     for name in LOOKUPS:
         _write_lookup(parse_files(spark, f"{data_dir}/{name}.csv", TABLES[name]).drop("line_id"), name, out)
-    parsed = store(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE))
+    parsed = store_lines(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE))
     out.write("rejected_flights", rejected_lines(parsed, ["file_name"]))
     flights = accepted_lines(parsed).select(F.col("line_id").alias("row_id"), *FLIGHT_LINE.names)
     return out.write("flights.parquet", flights)
@@ -97,7 +97,7 @@ def _parse_delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
-    parsed = store(_parse_delivered_flights(out.spark, data_dir))
+    parsed = store_lines(_parse_delivered_flights(out.spark, data_dir))
     stored = out.write_all(
         delivered_flights=accepted_lines(parsed),
         rejected_flights=rejected_lines(parsed, ["file_id"]),

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH sorted AS (
     SELECT CASE
         WHEN cancelled IS DISTINCT FROM 0 THEN 1
         WHEN diverted IS DISTINCT FROM 0 THEN 2
@@ -11,5 +11,5 @@ WITH judged AS (
 SELECT ordinal, outcome, count(rule) AS n_rows, count(rule) / nullif((SELECT count(*) FROM flights), 0) AS share
 FROM (VALUES (1, 'cancelled'), (2, 'diverted'), (3, 'missing_delay'), (4, 'kept_without_date'), (5, 'kept'))
     AS outcomes (ordinal, outcome)
-LEFT JOIN judged ON rule = ordinal
+LEFT JOIN sorted ON rule = ordinal
 GROUP BY ordinal, outcome

@@ -18,7 +18,7 @@ from lateboard.flights.models import (
     withdraw_model,
 )
 from lateboard.functions.values import all_present
-from lateboard.ml.supervised import DEFAULT_SETTINGS, ModelSettings
+from lateboard.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from lateboard.ml.validation import Fit, try_fit
 from lateboard.operators.columns import nans_to_nulls
 from lateboard.plans.inputs import load_flights

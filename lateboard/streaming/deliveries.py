@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lateboard.flights.cleaning import clean
-from lateboard.flights.deliveries import accepted_lines, rejected_lines
+from lateboard.flights.deliveries import accepted_lines, rejected_lines, store_lines
 from lateboard.flights.features import with_target
 from lateboard.sources.csv_lines import parse_bodies
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_LINE
 from lateboard.sources.tables import stream_table
 from lateboard.streaming.sinks import append_batch, catch_up, read_batches
-from lateboard.workspace import run_concurrently, store
+from lateboard.workspace import run_concurrently
 
 __all__ = ["stream_flight_files"]
 
@@ -31,7 +31,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     out = OutputFolder.open(spark, out_dir, "stream_flight_files")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        parsed = store(parse_bodies(files.drop("file_name"), FLIGHT_LINE))
+        parsed = store_lines(parse_bodies(files.drop("file_name"), FLIGHT_LINE))
         tables = {
             "delivered_flights": accepted_lines(parsed),
             "rejected_flights": rejected_lines(parsed, ["file_id"]),

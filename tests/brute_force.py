@@ -96,7 +96,7 @@ def parse_csv(body: str, schema) -> list[tuple[str, str | None, tuple | None]]:
             raise ValueError(text)
         return int(number) if data_type == "int" else float(number)
 
-    def judge(line: str) -> tuple:
+    def parse(line: str) -> tuple:
         header, fields = next(csv.reader([lines[0].lower()])), next(csv.reader([line]))
         if len(fields) != len(header):
             return line, "field_count", None
@@ -107,4 +107,4 @@ def parse_csv(body: str, schema) -> list[tuple[str, str | None, tuple | None]]:
             return line, "bad_number", None
 
     lines = [line for line in re.split(r"\r?\n", body) if line]
-    return [judge(line) for line in lines[1:]]
+    return [parse(line) for line in lines[1:]]

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lateboard.ml.supervised import ModelSettings
+from lateboard.ml.settings import ModelSettings
 from lateboard.sources.schemas import FLIGHT_COLUMNS, TABLES
 
 NAN = float("nan")
@@ -27,7 +27,7 @@ AIRLINES = [
 
 AIRPORTS = [
     {"iata_code": "AAA", "airport": "Far\r\nField\n", "city": "NA", "state": "N", "latitude": 1.5, "longitude": -2.25},
-    {"iata_code": "BBB", "airport": "L'Est ", "city": "", "state": "E", "latitude": NAN, "longitude": None},
+    {"iata_code": "BBB", "airport": "L'Est\xa0", "city": "", "state": "E", "latitude": NAN, "longitude": None},
     {"iata_code": "CCC", "airport": "#3", "city": None, "state": None, "latitude": 0.1, "longitude": 1e-7},
     {"iata_code": "ZZZ", "airport": "Unused", "city": "Far", "state": "W", "latitude": 9.0, "longitude": 9.0},
 ]
@@ -96,7 +96,7 @@ def awkward_flights(count: int, seed: int = 1) -> list[dict]:
         "day_of_week": [0, 1, 5, 6, 7, 9, None],
         "airline": ["A1", "A2", "B1", "C1", "D1", "a1", "A1 ", "nan", None],
         "flight_number": [1, 2, 3, None],
-        "origin_airport": ["AAA", "AAA", "BBB", "CCC", "aaa", "10423", "", "Ａ", "\U0001d400", None],
+        "origin_airport": ["AAA", "AAA", "BBB", "CCC", "aaa", "10423", "", "\uff21", "\U0001d400", None],
         "destination_airport": ["AAA", "BBB", "CCC", "BBB ", None],
         "scheduled_departure": [-5, 5, 459, 500, 1159, 1200, 1700, 2059, 2100, 2400, 2530, None],
         "distance": [0, 500, 501, 1000, 2500, 6000, 6001, None],

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from lateboard.flights.models import FEATURES, DelayModel
-from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, Predictor, TooFewRows, fit_classifier, fit_regressor
+from lateboard.ml.predictor import Predictor
+from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, TooFewRows, fit_classifier, fit_regressor
 from lateboard.plans.classification import forest_delay_predictions
 from lateboard.plans.timetable import score_planned_flights, score_timetable
 from lateboard.sources.tables import read_table
@@ -37,6 +38,12 @@ def test_a_sharded_forest_has_all_its_trees_and_reloads_exactly(spark, planted,
     assert_same_rows(Predictor.load(spark, str(tmp_path / "model")).predict(planted, "guess"), scored, tolerance=0)
 
 
+def test_a_forest_survives_shards_without_the_rare_class(planted):
+    rare = planted.selectExpr("id", "signal", "int(id = 9) AS y")
+    forest = fit_classifier("forest", rare, ModelColumns(["id"], ["signal"], "y"), SMALL_MODELS)
+    assert forest.predict(rare, "chance").where("chance > 0").select("signal").distinct().collect() == [(9,)]
+
+
 def test_a_fit_does_not_depend_on_how_its_rows_arrived(planted):
     def predictions(rows):
         columns = ModelColumns(["id"], ["noise", "signal"], "y")

@@ -61,7 +61,7 @@ def test_ordered_totals_carry_across_ranges(spark, either_plan):
 
 
 def test_rows_are_numbered_in_code_point_order(spark, either_plan):
-    names = ["b", "B", "", "a ", "a", "Ａ", "\U0001d400", "é"]
+    names = ["b", "B", "", "a ", "a", "\uff21", "\U0001d400", "é"]
     numbered = number_rows(small_table(spark, zip(names), "name string"), "number", ["name"])
     assert dict(numbered.collect()) == {name: number for number, name in enumerate(sorted(names))}
 
