@@ -22,12 +22,15 @@ from lateboard.ml.predictor import Predictor
 from lateboard.ml.settings import ModelSettings
 from lateboard.ml.supervised import ModelColumns, fit_classifier, fit_regressor
 from lateboard.ml.validation import Fit
+from lateboard.operators.sampling import sample_rows
 from lateboard.workspace import run_concurrently, small_table, store
 
 log = logging.getLogger(__name__)
 
 FOLDS = 3
 
+_SPOT_CHECK_ROWS = 2_000
+
 # Everything here is known before departure.
 NUMERIC_FEATURES = (
     "month",
@@ -152,10 +155,11 @@ class DelayModel:
         tables = (spark.read.parquet(f"{path}/{name}") for name in ("codes", "route_counts"))
         return cls(Predictor.load(spark, path), *tables)
 
-    def publish(self, path: str, check_rows: DataFrame) -> DelayModel:
-        """Save the model and return it reloaded, after checking that both agree on some matrix rows."""
+    def publish(self, path: str, matrix: DataFrame) -> DelayModel:
+        """Save the model and return it reloaded, after a spot check that both predict the same."""
         self.save(path)
-        reloaded = DelayModel.load(check_rows.sparkSession, path)
+        reloaded = DelayModel.load(matrix.sparkSession, path)
+        check_rows = sample_rows(matrix, _SPOT_CHECK_ROWS, ROW_ID)
         both = reloaded.predictor.predict(self.predictor.predict(check_rows, "before"), "after")
         n_different = both.agg(F.count_if(F.col("before") != F.col("after"))).first()[0]
         if n_different:

@@ -11,7 +11,6 @@ from lateboard.flights.models import (
     DelayModel,
     ModelInputs,
     classifier,
-    encode,
     has_all_features,
     is_late,
     regressor,
@@ -24,7 +23,7 @@ from lateboard.operators.columns import nans_to_nulls
 from lateboard.plans.inputs import load_flights
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize, run_concurrently
+from lateboard.workspace import materialize, run_concurrently, spread
 
 __all__ = ["score_planned_flights"]
 
@@ -45,12 +44,11 @@ def score_planned_flights(
     out = OutputFolder.open(spark, out_dir, "score_planned_flights")
     inputs = ModelInputs.of(load_flights(spark, data_dir))
     past = inputs.training_rows()
-    planned = _with_features(read_table(spark, data_dir, "planned_flights"), inputs.congestion["route_popularity"])
-    check_rows = encode(planned.where(has_all_features()), inputs.codes)
+    planned = read_table(spark, data_dir, "planned_flights")
 
     def publish(name: str, fit: Fit, rows: DataFrame) -> DelayModel | None:
         if predictor := try_fit(fit, rows):
-            return inputs.model(predictor).publish(out.path(name), check_rows)
+            return inputs.model(predictor).publish(out.path(name), rows)
         withdraw_model(spark, out.path(name), f"Too few flights to train a {name}")
         return None
 
@@ -58,7 +56,8 @@ def score_planned_flights(
         "delay_probability": lambda: publish("classifier", classifier(classifier_kind, settings), past),
         "minutes_if_late": lambda: publish("regressor", regressor(regressor_kind, settings), past.where(is_late())),
     }
-    return out.write("scored_timetable", _score(planned, run_concurrently(spark, tasks)))
+    models = run_concurrently(spark, tasks)
+    return out.write("scored_timetable", _score(_with_features(planned, inputs.congestion["route_popularity"]), models))
 
 
 def score_timetable(planned: DataFrame, delay_classifier: DelayModel, delay_regressor: DelayModel) -> DataFrame:
@@ -69,7 +68,7 @@ def score_timetable(planned: DataFrame, delay_classifier: DelayModel, delay_regr
 
 def _with_features(planned: DataFrame, route_counts: DataFrame) -> DataFrame:
     """Hourly congestion comes from the timetable itself; route popularity from the past, 0 for a new route."""
-    flights = nans_to_nulls(planned).withColumnRenamed("plan_id", "row_id")
+    flights = nans_to_nulls(spread(planned)).withColumnRenamed("plan_id", "row_id")
     dated = with_calendar(flights.withColumn("fl_date", flight_date()))
     hour_counts = materialize(count_congestion(dated, "flights_same_hour_origin"))
     featured = with_congestion(dated, {"flights_same_hour_origin": hour_counts, "route_popularity": route_counts})
