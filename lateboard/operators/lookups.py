@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateboard.functions.values import all_present
-from lateboard.workspace import materialize
+from lateboard.workspace import materialize, shuffle_partitions
 
 # The column in which a derived lookup says how many rows hold each of its keys.
 KEY_ROWS = "key_rows"
@@ -73,7 +73,7 @@ def join_salted(many: DataFrame, one: DataFrame, key: str, hot_share: float = 0.
     position, which also parts identical ones; ``many`` must therefore come straight from storage,
     where a retried task finds them in the same order.
     """
-    salts = _shuffle_partitions(many.sparkSession)
+    salts = shuffle_partitions(many.sparkSession)
     is_hot = F.col(key).isin(many.where(F.isnotnull(key)).freqItems([key], hot_share).first()[0])
     scattered = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
     salted = many.withColumn("_salt", F.when(is_hot, scattered).otherwise(0))
@@ -104,8 +104,4 @@ def _broadcast_limit(spark: SparkSession, rows_per_key: float) -> int:
 
 def _shuffle_strategy(spark: SparkSession, lookup_bytes: int) -> str:
     """Hashing the lookup spares sorting the rows, but cannot spill, so each task's share must be small."""
-    return "shuffle_hash" if lookup_bytes / _shuffle_partitions(spark) <= _HASHED_BYTES_PER_TASK else "merge"
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if lookup_bytes / shuffle_partitions(spark) <= _HASHED_BYTES_PER_TASK else "merge"

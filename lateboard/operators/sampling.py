@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateboard.functions.values import flag
+from lateboard.workspace import shuffle_partitions
 
 SEED = 42
 
@@ -59,7 +60,8 @@ def number_copies(df: DataFrame, name: str) -> DataFrame:
         df.groupBy(*df.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
-        .repartition(*df.columns, "_first")
+        # Without a number of partitions, Spark would merge these few rows into one task again.
+        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_first")
         .withColumn(name, F.explode(F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_TASK - 1, last))))
         .drop("_copies", "_first")
     )

@@ -81,14 +81,14 @@ def import_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Turn ``flights.csv``, ``airlines.csv`` and ``airports.csv`` into a data folder for the other jobs.
 
     Each may be one file of any size or a folder of files. Bad lines are quarantined, every flight
-    gets a ``row_id``, and the flights are returned.
+    gets a ``row_id`` and keeps any further columns as text, and the flights are returned.
     """
     out = OutputFolder.open(spark, out_dir, "import_csv_folder")
     for name in LOOKUPS:
         _write_lookup(parse_files(spark, f"{data_dir}/{name}.csv", TABLES[name]).drop("line_id"), name, out)
-    parsed = store_lines(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE))
+    parsed = store_lines(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE, keep_others=True))
     out.write("rejected_flights", rejected_lines(parsed, ["file_name"]))
-    flights = accepted_lines(parsed).select(F.col("line_id").alias("row_id"), *FLIGHT_LINE.names)
+    flights = accepted_lines(parsed).drop("file_name", "row_id").withColumnRenamed("line_id", "row_id")
     return out.write("flights.parquet", flights)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateboard.flights.cleaning import enrich, report_undated
+from lateboard.flights.cleaning import clean, enrich, report_undated
 from lateboard.flights.features import (
     CALENDAR_FEATURES,
     CONGESTION_KEYS,
@@ -17,6 +17,7 @@ from lateboard.flights.features import (
 )
 from lateboard.plans.inputs import load_clean, load_flights, load_lookups
 from lateboard.sources.outputs import OutputFolder
+from lateboard.sources.tables import read_table
 from lateboard.workspace import materialize
 
 __all__ = [
@@ -29,9 +30,14 @@ __all__ = [
 ]
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and enrich the flights, derive all their features, and write ``processed_flights`` as CSV."""
-    flights = load_clean(spark, data_dir)
+def build_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_others: bool = False
+) -> DataFrame:
+    """Clean and enrich the flights, derive all their features, and write ``processed_flights`` as CSV.
+
+    With ``keep_others``, flight columns that no job uses, such as a tail number, pass through too.
+    """
+    flights = clean(read_table(spark, data_dir, "flights", keep_others))
     features = feature_table(flights, *load_lookups(spark, data_dir))
     report_undated(flights)
     return OutputFolder.open(spark, out_dir, "build_feature_table").write_csv("processed_flights", features)

@@ -57,7 +57,8 @@ def score_planned_flights(
         "minutes_if_late": lambda: publish("regressor", regressor(regressor_kind, settings), past.where(is_late())),
     }
     models = run_concurrently(spark, tasks)
-    return out.write("scored_timetable", _score(_with_features(planned, inputs.congestion["route_popularity"]), models))
+    featured = _with_features(planned, inputs.congestion["route_popularity"])
+    return out.write("scored_timetable", _score(featured, models))
 
 
 def score_timetable(planned: DataFrame, delay_classifier: DelayModel, delay_regressor: DelayModel) -> DataFrame:

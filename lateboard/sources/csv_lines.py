@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,6 +22,7 @@ from lateboard.workspace import materialize, store
 
 CHUNK_CHARACTERS = 1 << 20
 
+_RESERVED = ("file_name", "line_id", "line_text", "reason")
 _HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
@@ -42,10 +43,11 @@ def parse_bodies(files: DataFrame, schema: StructType, chunk_characters: int = C
     return _parse_texts(short.unionByName(long.repartition(*carried, "chunk_no").drop("chunk_no")), schema)
 
 
-def parse_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def parse_files(spark: SparkSession, path: str, schema: StructType, keep_others: bool = False) -> DataFrame:
     """Parse CSV files on storage, however large, split by split.
 
-    Returns ``file_name``, a unique ``line_id`` and the same columns as :func:`parse_bodies`.
+    Returns ``file_name``, a unique ``line_id`` and the same columns as :func:`parse_bodies`. With
+    ``keep_others``, columns that the schema does not know follow as text.
     """
     text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -59,21 +61,28 @@ def parse_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         F.min(F.struct("split_start", "line_id", "text")).alias("first"), F.count("*").alias(KEY_ROWS)
     )
     headers = first_lines.selectExpr("file_name", KEY_ROWS, "first.line_id AS header_id", "first.text AS header")
-    headed = join_lookup(lines, materialize(headers), ["file_name"], ["line_id"]).where("line_id != header_id")
+    headers = materialize(headers)
+    if keep_others:
+        found = headers.select(F.explode(_column_names(F.col("header")))).distinct().collect()
+        others = sorted(name for (name,) in found if name.isidentifier() and name not in (*schema.names, *_RESERVED))
+        schema = StructType([*schema, *(StructField(name, StringType()) for name in others)])
+    headed = join_lookup(lines, headers, ["file_name"], ["line_id"]).where("line_id != header_id")
     return _parse_texts(headed.select("file_name", "line_id", "header", "text"), schema)
 
 
 def missing_columns(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per file and expected column that the header in its ``body`` lacks."""
+    lacking = F.array_except(F.lit(list(expected)), _column_names(F.regexp_extract("body", _HEADER, 1)))
+    return files.withColumn("missing_column", F.explode(lacking)).drop("body")
 
+
+def _column_names(header: Column) -> Column:
     @F.arrow_udf("array<string>")
-    def lacking(headers: pa.Array) -> pa.Array:
+    def split(headers: pa.Array) -> pa.Array:
         coded = headers.dictionary_encode()
-        present = (set(column_names(header)) for header in coded.dictionary.to_pylist())
-        gaps = pa.array([[name for name in expected if name not in names] for names in present], pa.list_(pa.string()))
-        return gaps.take(coded.indices)
+        return pa.array(map(column_names, coded.dictionary.to_pylist()), pa.list_(pa.string())).take(coded.indices)
 
-    return files.withColumn("missing_column", F.explode(lacking(F.regexp_extract("body", _HEADER, 1)))).drop("body")
+    return split(header)
 
 
 def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:

@@ -10,14 +10,17 @@ from lateboard.sources.schemas import TABLES
 BYTES_PER_BATCH = 64 << 30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table, in their declared types. Fails if any is missing."""
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_others: bool = False) -> DataFrame:
+    """The declared columns of a table, in their declared types. Fails if any is missing.
+
+    With ``keep_others``, the table's undeclared columns follow them.
+    """
     schema = TABLES[name]
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(stored, schema.names, name)
-    return stored.selectExpr(
-        *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    )
+    declared = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    others = [f"`{column}`" for column in stored.columns if keep_others and column.lower() not in schema.names]
+    return stored.selectExpr(*declared, *others)
 
 
 def stream_table(

@@ -70,6 +70,10 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal rows out before costly work on each, if they would otherwise leave most cores idle."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

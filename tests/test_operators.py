@@ -39,6 +39,14 @@ def test_hot_and_null_keys_stay_spread_when_a_lookup_is_too_large_to_broadcast(s
     assert sizes.max() < 9_000 / 5
 
 
+@pytest.mark.parametrize("threshold, key_rows, is_shuffled", [("1", 999, False), ("1", 2, True), ("-1", 999, True)])
+def test_a_lookup_that_serves_many_rows_is_worth_a_larger_broadcast(spark, capsys, threshold, key_rows, is_shuffled):
+    lookup = materialize(spark.range(9).withColumns({"double": F.col("id") * 2, KEY_ROWS: F.lit(key_rows)}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        join_lookup(spark.range(20), lookup, ["id"]).explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled
+
+
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large):
     rows, partners = skewed_rows(spark), spark.range(-1, 300).selectExpr("id AS key", "id * 2 AS double")
     joined = join_salted(rows, partners, "key")
