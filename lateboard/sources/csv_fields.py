@@ -1,7 +1,7 @@
 """Typing the lines of a CSV file, an Arrow batch at a time.
 
-With dozens of fields to check, Spark expressions outgrow what the JVM will compile, and run about
-ten times slower than these column-wise kernels.
+With dozens of fields to check, Spark expressions generate one very large method, which runs several
+times slower than these column-wise kernels.
 """
 
 from __future__ import annotations

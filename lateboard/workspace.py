@@ -58,14 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint(eager=True)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that each pass over a large result reads only its columns.
 
-    The files are removed when the process ends.
+    A filter on ``partition_by`` also reads only its own files. All are removed when the process ends.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
