@@ -12,24 +12,38 @@ from pyspark.sql import functions as F
 from lateboard.operators.lookups import KEY_ROWS, join_lookup
 from lateboard.workspace import materialize
 
+# The most edges that a task holds at once.
+EDGES_AT_ONCE = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each node's ``root``, the lowest node of its component, from edges between ``a`` and ``b``.
 
     Roots themselves are not listed. The number of steps grows with the logarithm of the graph's
     size, however long its chains are.
     """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.empty((2, 0), np.int64)
+        for batch in batches:
+            pairs = np.hstack([pairs, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
+            while pairs.shape[1] > edges_at_once:
+                yield _as_stars(pairs[:, :edges_at_once])
+                pairs = pairs[:, edges_at_once:]
+        yield _as_stars(pairs)
+
     downward = edges.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
-    links = materialize(downward.where("node != root").distinct().mapInArrow(_contract, "node long, root long"))
-    while not _only_stars(links):
+    links = materialize(downward.where("node != root").distinct())
+    n_tasks = links.count() // edges_at_once + 1
+    links = materialize(links.coalesce(n_tasks).mapInArrow(contract, "node long, root long"))
+    while n_tasks > 1 and not _only_stars(links):
         links = _small_star(_large_star(links))
     return links
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one partition's links with stars that connect the same nodes, which saves later steps."""
-    pairs = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *pairs]), return_inverse=True)
+def _as_stars(pairs: np.ndarray) -> pa.RecordBatch:
+    """Replace some links with stars that connect the same nodes, which saves later steps."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
     lowest = np.arange(len(nodes))
     while (apart := lowest[ends[0]] != lowest[ends[1]]).any():
         roots = lowest[ends[:, apart]]
@@ -37,7 +51,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (lowest != lowest[lowest]).any():
             lowest = lowest[lowest]
     is_leaf = nodes != nodes[lowest]
-    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[lowest][is_leaf]})
+    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[lowest][is_leaf]})
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
