@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lateboard.workspace import shuffle_partitions
 
+MAX_LANGUAGES = 1024
+
 
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Make ``id_column`` a key, for operators whose results refer to rows by it.
@@ -35,6 +37,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text")))
 
 
+def language_totals(docs: DataFrame, *totals: Column) -> list[Row]:
+    """Aggregates for each ``lang``, sorted by it. More than ``MAX_LANGUAGES`` labels are an error."""
+    rows = docs.groupBy("lang").agg(*totals).orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(rows) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it does not hold languages.")
+    return rows
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Used directly in a lambda, it would be evaluated for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

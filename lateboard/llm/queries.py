@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lateboard.llm.jaccard import JaccardJoin
+from lateboard.llm.language_id import LanguageClassifier
+from lateboard.llm.language_model import LanguageModel
+from lateboard.llm.licenses import scan_licenses
 from lateboard.llm.line_dedup import remove_repeated_lines
 from lateboard.llm.mixing import mix_sources
+from lateboard.llm.neighbours import VectorIndex
 from lateboard.llm.packing import WINDOW, pack
+from lateboard.llm.pii import BASE_KINDS, find_personal_data
+from lateboard.llm.quality import fit_references, quality_verdict
 from lateboard.llm.tokens import tokenize
 
 
@@ -17,6 +24,37 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a bigram model of six sevenths of the corpus, and under its unigrams."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens")
+    scored = model.score(docs).join(model.baseline(docs), "doc_id")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and how each notice differs from the standard wording."""
+    return _with_id(read_documents(spark, data_dir), scan_licenses("text"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the three-line windows that occurred earlier, and the lines it lost."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -27,12 +65,45 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_documents(spark, data_dir))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by a similarity of 0.8 between five-word shingles."""
+    return JaccardJoin.of(read_documents(spark, data_dir)).components()
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them are held out of training, to measure accuracy on."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4)
+    predicted = _with_id(docs, LanguageClassifier.fit(docs.where(~held_out)).predict("text"))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "accepted")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = tokenize(read_documents(spark, data_dir), WINDOW, tokenizer_file)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reads like the prose of one of the corpus's languages, with the measures behind it."""
+    docs = read_documents(spark, data_dir)
+    return _with_id(docs, quality_verdict("text", fit_references(docs)))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def read_sql(name: str) -> str:
     """A DuckDB query over the input tables that states a job's result, or its exact columns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _held_out(folds: int) -> Column:
+    """One fold of the documents, chosen by id alone so that it stays the same as the corpus grows."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
+def _with_id(docs: DataFrame, measures: Column) -> DataFrame:
+    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")

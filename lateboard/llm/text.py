@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,20 @@ class Ragged:
     def where(self, keep: np.ndarray) -> Ragged:
         return Ragged.of_sizes(self.values[keep], self.sums(keep))
 
+    def distinct(self) -> Ragged:
+        """Each row's distinct values, sorted."""
+        values = self.values.copy()
+        for start, end in pairwise(self.bounds.tolist()):
+            values[start:end].sort()
+        is_new = values != np.roll(values, 1)
+        is_new[self.bounds[:-1][self.sizes > 0]] = True
+        return Ragged(values, self.bounds).where(is_new)
+
+    def histograms(self, n_bins: int) -> np.ndarray:
+        """A matrix of how often each row holds each value below ``n_bins``."""
+        cells = np.bincount(self.rows * n_bins + self.values, minlength=len(self.sizes) * n_bins)
+        return cells.reshape(-1, n_bins)
+
     def padded(self, filler: int, counts: np.ndarray | int, in_front: bool = False) -> Ragged:
         places = np.repeat(self.bounds[:-1] if in_front else self.bounds[1:], counts)
         return Ragged.of_sizes(np.insert(self.values, places, filler), self.sizes + counts)
