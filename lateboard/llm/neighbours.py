@@ -51,7 +51,7 @@ class VectorIndex:
     def build(
         cls,
         vectors: DataFrame,
-        list_size: int = 128,
+        list_size: int = 64,
         replicas: int = 6,
         boundary_ratio: float = 1.1,
         max_lists: int = 8192,
