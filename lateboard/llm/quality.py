@@ -21,7 +21,7 @@ from lateboard.llm.text_measures import CharacterClass, class_histograms, repeat
 
 COMMON_WORDS = 24
 # To be common, a word must also be in this share of its language's documents.
-_COMMON_SHARE = 0.1
+_COMMON_SHARE = 0.5
 _BYTES_PER_DISTINCT_WORD = 10
 
 _VERDICT = (
