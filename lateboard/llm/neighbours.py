@@ -120,7 +120,7 @@ class VectorIndex:
         compared = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.selectExpr("nvl(avg(nvl(found, 0)), 1)").first()[0]
 
-    def tune(self, k: int = 10, recall: float = 0.96, trial_queries: int = 100, seed: int = 1) -> Reach:
+    def tune(self, k: int = 10, recall: float = 0.98, trial_queries: int = 100, seed: int = 1) -> Reach:
         """The shortest reach that finds ``recall`` of the true neighbours of a sample of the indexed vectors."""
         if self.graph is None:
             return Reach(1, 1.0)
