@@ -146,7 +146,8 @@ class LanguageClassifier:
 
 
 def _sample_passages(docs: DataFrame, max_passages: int, seed: int) -> pa.Table:
-    labelled = docs.where(F.isnotnull("lang")).select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
+    columns = ("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select(*columns)
     n_passages = F.greatest(F.ceil(F.length("text") / PASSAGE_CHARS), F.lit(1))
     totals = language_totals(labelled, F.sum(n_passages))
     pairs = (F.lit(value) for lang, total in totals for value in (lang, max_passages / len(totals) / total))
@@ -155,6 +156,7 @@ def _sample_passages(docs: DataFrame, max_passages: int, seed: int) -> pa.Table:
     def draw(*keys: Column | str) -> Column:
         return F.xxhash64(F.lit(seed), *keys) / 2.0**64 + 0.5
 
+    # As a plain column, the rate would be looked up again for every passage.
     rated = labelled.select("*", F.explode(F.array(rates[F.col("lang")])).alias("rate"))
     chosen = F.filter(F.sequence(F.lit(0), n_passages - 1), lambda number: draw("doc_id", number) < F.col("rate"))
     passage = F.substring("text", (F.col("number") * PASSAGE_CHARS + 1).cast("int"), PASSAGE_CHARS)

@@ -187,7 +187,8 @@ class LanguageModel:
         probes = store(texts.mapInArrow(ask, "doc_id long, shard long, key long"))
         demand = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / VALUES_PER_SHARD).alias("copies")))
         asked = probes.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
-        copied = self.shards.join(demand, "shard").selectExpr("shard", "filter", "explode(sequence(0, copies - 1)) copy")
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+        copied = self.shards.join(demand, "shard").select("shard", "filter", every_copy)
         groups = asked.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
         answers = groups.applyInArrow(answer, "doc_id long, key long, level long")
         return answers.groupBy("doc_id").agg(F.collect_list(F.struct("key", "level")).alias("found"))

@@ -77,7 +77,9 @@ class VectorIndex:
 
         return cls(store(usable.withColumn("lists", lists("embedding"))), graph, dimensions)
 
-    def search(self, queries: DataFrame, k: int = 10, reach: Reach | None = None, tile_rows: int = TILE_ROWS) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, reach: Reach | None = None, tile_rows: int = TILE_ROWS
+    ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
         Distances are Euclidean, in double precision, and ties go to the lower id. The vector with the query's own
@@ -91,7 +93,7 @@ class VectorIndex:
         entries = store(self.entries.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
         probes = store(self._with_lists(self._as_queries(queries), entries, k, reach or self.tune(k)))
 
-        asked, listed = (rows.select("vec_id", "embedding", F.explode("lists").alias("list")) for rows in (probes, entries))
+        asked, listed = (rows.withColumn("list", F.explode("lists")) for rows in (probes, entries))
         n_tiles = F.ceil(F.count("*") / tile_rows)
         tiles = asked.groupBy("list").agg(n_tiles.alias("n_rows"))
         tiles = materialize(tiles.join(listed.groupBy("list").agg(n_tiles.alias("n_columns")), "list"))
@@ -124,10 +126,11 @@ class VectorIndex:
         """The shortest reach that finds ``recall`` of the true neighbours of a sample of the indexed vectors."""
         if self.graph is None:
             return Reach(1, 1.0)
-        graph, trials = CentroidGraph(*self.graph.value), _sample(self.entries, trial_queries, self.entries.count(), seed)
-        truth = self.entries.join(F.broadcast(self._brute_force(trials, k)), "vec_id").select("query_id", "lists").collect()
+        trials = _sample(self.entries, trial_queries, self.entries.count(), seed)
+        true_neighbours = self.entries.join(F.broadcast(self._brute_force(trials, k)), "vec_id")
+        truth = true_neighbours.select("query_id", "lists").collect()
 
-        beam = 8
+        graph, beam = CentroidGraph(*self.graph.value), 8
         while True:
             ratios = {}
             for query_id, query in zip(trials["vec_id"].to_pylist(), _matrix(trials)):

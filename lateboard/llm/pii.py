@@ -79,7 +79,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, classifier: Span
     texts = keyed_texts(docs)
     candidates = store(labelled_candidates(texts))
     scored = candidates.withColumn("probability", (classifier or SpanClassifier.fit(candidates)).probability())
-    personal = scored.where(F.col("is_base") | (~_of_kind(lambda kind: kind.is_base) & (scored.probability >= threshold)))
+    is_added = _of_kind(lambda kind: not kind.is_base) & (F.col("probability") >= threshold)
+    personal = scored.where(F.col("is_base") | is_added)
 
     span = F.struct(_of_kind(lambda kind: kind.name).alias("kind"), "start", "end", "probability").alias("span")
     found = personal.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", span))).span.alias("spans"))
@@ -146,8 +147,10 @@ def _of_kind(value_for: Callable[[Kind], object]) -> Column:
 
 
 def _vote(evidence: Evidence, text: Column) -> Column:
-    against, in_favour = (text.rlike(found) if found else F.lit(False) for found in (evidence.against, evidence.in_favour))
-    return F.when(against, -1).when(in_favour, 1).otherwise(0)
+    def finds(pattern: str | None) -> Column:
+        return text.rlike(pattern) if pattern else F.lit(False)
+
+    return F.when(finds(evidence.against), -1).when(finds(evidence.in_favour), 1).otherwise(0)
 
 
 def _announced(cues: str, words_between: int) -> str:

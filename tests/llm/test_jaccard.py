@@ -66,7 +66,12 @@ def test_links_and_components_match_brute_force(spark, as_if_large, monkeypatch,
 
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     counted, verified = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: counted.append(pairs.count()) or verified(join, pairs))
+
+    def count_and_verify(join, pairs):
+        counted.append(pairs.count())
+        return verified(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     rng = random.Random(5)
     texts = [edited(prose(300, 0), 2, rng) for _ in range(1500)]
     assert {row.component_id for row in JaccardJoin.of(documents(spark, texts)).components().collect()} == {0}

@@ -38,7 +38,8 @@ def test_the_schedule_is_that_of_a_slot_by_slot_scheduler(spark, as_if_large):
     mixture = mix_sources(docs, TargetWeights({**weights, "absent": 9}), block_chars=4)
 
     assert_fair(mixture.toPandas())
-    assert [row.source for row in mixed_documents(docs, mixture).collect()] == earliest_deadline_first(weights, n_blocks)
+    order = [row.source for row in mixed_documents(docs, mixture).collect()]
+    assert order == earliest_deadline_first(weights, n_blocks)
 
 
 def test_by_default_a_dominant_source_is_cut_and_a_tiny_one_ends_nothing(spark):
@@ -66,4 +67,5 @@ def test_the_job_schedules_every_document_fairly(spark, medium_dir):
     assert mixture.doc_id.nunique() == len(mixture) == queries.read_documents(spark, medium_dir).count()
     assert_fair(mixture)
     sources = mixture[mixture.selected].groupby("source")
-    np.testing.assert_allclose(sources["size"].sum() / sources["size"].sum().sum(), sources.target_weight.first(), atol=0.01)
+    sizes = sources["size"].sum()
+    np.testing.assert_allclose(sizes / sizes.sum(), sources.target_weight.first(), atol=0.01)

@@ -63,7 +63,10 @@ def test_unusable_vectors_take_no_part_and_a_short_reach_still_fills_the_answer(
 
 
 def test_the_job_finds_nine_in_ten_with_exact_distances(spark, medium_dir):
-    vectors = np.stack(pd.read_parquet(f"{medium_dir}/embeddings.parquet").sort_values("vec_id").embedding).astype(float)
-    found, expected = queries.nearest_neighbours(spark, medium_dir).collect(), [*brute_force(vectors, range(0, len(vectors), 100))]
+    stored = pd.read_parquet(f"{medium_dir}/embeddings.parquet").sort_values("vec_id")
+    vectors = np.stack(stored.embedding).astype(float)
+    found = queries.nearest_neighbours(spark, medium_dir).collect()
+    expected = list(brute_force(vectors, range(0, len(vectors), 100)))
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
-    assert [row.score for row in found] == pytest.approx([np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]) for row in found], rel=1e-14)
+    for row in found:
+        assert row.score == pytest.approx(np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]), rel=1e-14)

@@ -14,7 +14,7 @@ from lateboard.llm.line_dedup import remove_repeated_lines
 from lateboard.llm.mixing import TargetWeights, mix_sources
 from lateboard.llm.neighbours import VectorIndex
 from lateboard.llm.packing import pack
-from lateboard.llm.pii import find_personal_data, labelled_candidates
+from lateboard.llm.pii import find_personal_data
 from lateboard.llm.quality import fit_references, quality_verdict
 from lateboard.llm.tokens import tokenize
 from tests.llm.builders import ODD_TEXTS, documents, prose
@@ -74,8 +74,8 @@ def test_three_operators_run_no_python_in_tasks(tables, monkeypatch, capsys):
     frame = type(tables["plain"])
     writer = frame.write.fget
     monkeypatch.setattr(frame, "write", property(lambda df: df.explain() or writer(df)))
-    docs = tables["plain"]
-    for result in (labelled_candidates(docs), remove_repeated_lines(docs), mix_sources(docs, TargetWeights({"web": 1}))):
+    docs, weights = tables["plain"], TargetWeights({"web": 1})
+    for result in (find_personal_data(docs), remove_repeated_lines(docs), mix_sources(docs, weights)):
         result.explain()
     plans = capsys.readouterr().out
     assert "Exchange" in plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)

@@ -45,7 +45,7 @@ def spans_in(spark, texts):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, as_if_large):
     rng = random.Random(3)
-    parts = [*"a@.+-_ ()\n07\U0001f600", "a@b.c", "1.2.3.4", "256", "000000000000", "4111 1111 1111 1111", "+49 30 1234567"]
+    parts = [*"a@.+-_ ()\n07\U0001f600", "a@b.c", "1.2.3.4", "256", "0" * 12, "4111 1111 1111 1111", "+49 30 1234567"]
     texts = [*ODD_TEXTS[:-1], "a@b.c_d@e.f", *("".join(rng.choices(parts, k=25)) for _ in range(600))]
     found = [[span for span in spans if span[0] in BASE] for spans in spans_in(spark, texts)]
     assert found == [base_spans(text) for text in texts]
@@ -74,8 +74,8 @@ def test_labelers_add_what_the_base_patterns_miss_and_leave_lookalikes(spark):
         "Pay to DE88 3704 0044 0532 0130 00, or 000-12-3456": [],
         prose(500, 1): [],
     }
-    found = spans_in(spark, expected)
-    assert {text: [(kind, text[start:end]) for kind, start, end in own] for text, own in zip(expected, found)} == expected
+    for text, spans in zip(expected, spans_in(spark, expected), strict=True):
+        assert [(kind, text[start:end]) for kind, start, end in spans] == expected[text]
 
 
 def test_reliabilities_are_recovered_and_beat_a_majority_vote():
