@@ -15,6 +15,11 @@ def store_lines(parsed: DataFrame) -> DataFrame:
     return store(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
 
 
+def store_rejected(parsed: DataFrame) -> DataFrame:
+    """Keep nothing of the good lines."""
+    return store(parsed.where(F.isnotnull("reason")))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed fields of the good lines."""
     return parsed.where(F.isnull("reason")).drop("line_text", "reason")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateboard.flights.cleaning import clean
-from lateboard.flights.deliveries import accepted_lines, rejected_lines, store_lines, validate_lookup
+from lateboard.flights.deliveries import accepted_lines, rejected_lines, store_lines, store_rejected, validate_lookup
 from lateboard.flights.features import feature_table
-from lateboard.sources.csv_lines import missing_columns, parse_bodies, parse_files
+from lateboard.sources.csv_lines import missing_columns, parse_bodies, parse_files, with_header
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_COLUMNS, FLIGHT_LINE, TABLES
 from lateboard.sources.tables import read_table
@@ -69,12 +69,13 @@ def ingest_lookup_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def rejected_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered lines that fail validation, with the reason, so that senders can repair them."""
-    return rejected_lines(_parse_delivered_flights(spark, data_dir), ["file_id"])
+    parsed = parse_bodies(read_table(spark, data_dir, "flight_files"), FLIGHT_LINE, store_rejected)
+    return rejected_lines(parsed.lines, ["file_id"])
 
 
 def flight_file_header_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flight columns that each delivered file lacks, and that are null for all its lines."""
-    return missing_columns(read_table(spark, data_dir, "flight_files"), FLIGHT_COLUMNS)
+    return missing_columns(with_header(read_table(spark, data_dir, "flight_files")).drop("body"), FLIGHT_COLUMNS)
 
 
 def import_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,20 +89,16 @@ def import_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
         _write_lookup(parse_files(spark, f"{data_dir}/{name}.csv", TABLES[name]).drop("line_id"), name, out)
     parsed = store_lines(parse_files(spark, f"{data_dir}/flights.csv", FLIGHT_LINE, keep_others=True))
     out.write("rejected_flights", rejected_lines(parsed, ["file_name"]))
-    flights = accepted_lines(parsed).drop("file_name", "row_id").withColumnRenamed("line_id", "row_id")
+    flights = accepted_lines(parsed).drop("file_name").withColumnRenamed("line_id", "row_id")
     return out.write("flights.parquet", flights)
 
 
-def _parse_delivered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_bodies(read_table(spark, data_dir, "flight_files").drop("file_name"), FLIGHT_LINE)
-
-
 def _write_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
-    parsed = store_lines(_parse_delivered_flights(out.spark, data_dir))
+    lines, headers = parse_bodies(read_table(out.spark, data_dir, "flight_files"), FLIGHT_LINE, store_lines)
     stored = out.write_all(
-        delivered_flights=accepted_lines(parsed),
-        rejected_flights=rejected_lines(parsed, ["file_id"]),
-        header_gaps=flight_file_header_gaps(out.spark, data_dir),
+        delivered_flights=accepted_lines(lines).drop("file_name"),
+        rejected_flights=rejected_lines(lines, ["file_id"]),
+        header_gaps=missing_columns(headers, FLIGHT_COLUMNS),
     )
     for column, n_files in sorted(stored["header_gaps"].groupBy("missing_column").count().collect()):
         log.warning("%d flight files have no column %s", n_files, column)
@@ -110,7 +107,7 @@ def _write_delivered_flights(data_dir: str, out: OutputFolder) -> DataFrame:
 
 def _write_delivered_lookup(data_dir: str, name: str, out: OutputFolder) -> DataFrame:
     delivered = read_table(out.spark, data_dir, "lookup_files").where(F.col("file_name") == f"{name}.csv")
-    return _write_lookup(parse_bodies(delivered, TABLES[name]), name, out)
+    return _write_lookup(parse_bodies(delivered, TABLES[name], materialize).lines, name, out)
 
 
 def _write_lookup(parsed: DataFrame, name: str, out: OutputFolder) -> DataFrame:

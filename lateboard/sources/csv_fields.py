@@ -15,18 +15,25 @@ import pyarrow.compute as pc
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "NaN", "NULL")
 
-_FIELD_AND_COMMA = r'"([^"]*+(?:""[^"]*+)*+)",|([^,]*),'
+# The columns that a reader adds to a file's own.
+_RESERVED_NAMES = ("file_name", "line_id", "line_text", "reason", "row_id")
+
+_QUOTED_FIELD = r'"(?:[^"]|"")*"'
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 _WHOLE_NUMBER = r"\A[+-]?(\d+(\.0*)?|\.0+)\z"
 
 
-def split_fields(line: str) -> list[str]:
-    """A line's comma-separated fields. A field may be double-quoted, with inner quotes doubled."""
-    return [bare or quoted.replace('""', '"') for quoted, bare in re.findall(_FIELD_AND_COMMA, line + ",")]
-
-
 def column_names(header: str) -> list[str]:
-    return split_fields(header.removeprefix("\N{BYTE ORDER MARK}").lower())
+    """Lower-cased names. One that is no identifier, reserved or repeated is made usable, with ``extra_`` before it."""
+    fields = _split_lines(pa.array([header.removeprefix("\N{BYTE ORDER MARK}").lower()])).flatten()
+    names: list[str] = []
+    for name in _unquote(fields).to_pylist():
+        if not name.isidentifier():
+            name = "extra_" + re.sub(r"\W", "_", name)
+        while name in names or name in _RESERVED_NAMES:
+            name = f"extra_{name}"
+        names.append(name)
+    return names
 
 
 def type_lines(lines: pa.Array, header: str, schema: pa.Schema) -> dict[str, pa.Array]:
@@ -41,7 +48,8 @@ def type_lines(lines: pa.Array, header: str, schema: pa.Schema) -> dict[str, pa.
             continue
         # A column repeats few texts, so each distinct one is checked only once.
         coded = fields.values.take(pa.array(starts[:-1] + names.index(column.name), mask=misfit)).dictionary_encode()
-        texts = pc.if_else(pc.is_in(coded.dictionary, pa.array(MISSING_TEXTS)), None, coded.dictionary)
+        texts = _unquote(coded.dictionary)
+        texts = pc.if_else(pc.is_in(texts, pa.array(MISSING_TEXTS)), None, texts)
         values = _convert(texts, column.type)
         is_bad = pc.and_(texts.is_valid(), values.is_null())
         unreadable |= is_bad.take(coded.indices).fill_null(False).to_numpy(zero_copy_only=False)
@@ -50,10 +58,17 @@ def type_lines(lines: pa.Array, header: str, schema: pa.Schema) -> dict[str, pa.
 
 
 def _split_lines(lines: pa.Array) -> pa.ListArray:
-    """No line holds a line feed, so one can stand in for the commas that separate fields."""
+    """The fields, still in their quotes. No line holds a line feed, so one can stand in for the commas between."""
     has_quotes = pc.match_substring(lines, '"')
-    unquoted = pa.array(["\n".join(split_fields(line)) for line in lines.filter(has_quotes).to_pylist()], lines.type)
-    return pc.split_pattern(pc.replace_with_mask(pc.replace_substring(lines, ",", "\n"), has_quotes, unquoted), "\n")
+    ended = pc.binary_join_element_wise(lines.filter(has_quotes), "", ",")
+    marked = pc.replace_substring_regex(ended, f"(?:{_QUOTED_FIELD}|[^,]*),", "\\0\n")
+    parted = pc.replace_substring(pc.utf8_slice_codeunits(marked, 0, -2), ",\n", "\n")
+    return pc.split_pattern(pc.replace_with_mask(pc.replace_substring(lines, ",", "\n"), has_quotes, parted), "\n")
+
+
+def _unquote(fields: pa.Array) -> pa.Array:
+    inner = pc.replace_substring(pc.utf8_slice_codeunits(fields, 1, -1), '""', '"')
+    return pc.if_else(pc.match_substring_regex(fields, rf"\A{_QUOTED_FIELD}\z"), inner, fields)
 
 
 def _convert(texts: pa.Array, data_type: pa.DataType) -> pa.Array:

@@ -7,7 +7,8 @@ LF or CRLF always ends a line, empty lines are skipped, and a file's first line
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,33 +22,62 @@ from lateboard.sources.csv_fields import column_names, type_lines
 from lateboard.workspace import materialize, store
 
 CHUNK_CHARACTERS = 1 << 20
+MAX_COLUMNS = 4_096
 
-_RESERVED = ("file_name", "line_id", "line_text", "reason")
 _HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
-def parse_bodies(files: DataFrame, schema: StructType, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
-    """Parse files that are stored whole in a ``body`` column.
+class ParsedFiles(NamedTuple):
+    """A row per line after a header, and a row per file with its ``header``. Both have the files' other columns."""
 
-    Returns one row per line after the header: the other columns of ``files``, ``line_text``,
-    ``reason`` (null if the line is good) and the typed fields. Short files are parsed where they
-    lie. Long ones are cut at line ends and dealt out, so that many tasks share a very long file.
+    lines: DataFrame
+    headers: DataFrame
+
+
+def parse_bodies(
+    files: DataFrame,
+    schema: StructType,
+    keep: Callable[[DataFrame], DataFrame] = store,
+    chunk_characters: int = CHUNK_CHARACTERS,
+) -> ParsedFiles:
+    """Parse files that are stored whole in a ``body`` column, reading that column once.
+
+    A line has its ``line_text``, a ``reason`` (null if the line is good) and the typed fields. ``keep``
+    stores the lines, and may first drop or trim good ones. A file's first chunk, usually all of it, is
+    parsed where it lies. Further chunks are set aside and dealt out, so that many tasks share a long file.
     """
-    carried = [name for name in files.columns if name != "body"]
-    is_long = F.octet_length("body") > chunk_characters
-    lines = F.regexp_replace("body", _HEADER, "")
-    chunks = F.regexp_extract_all(lines, F.lit(rf"(?s).{{1,{chunk_characters}}}+[^\n]*+\n?"), 0)
-    headed = files.withColumn("header", F.regexp_extract("body", _HEADER, 1))
-    short = headed.where(~is_long).select(*carried, "header", lines.alias("text"))
-    long = headed.where(is_long).select(*carried, "header", F.posexplode(chunks).alias("chunk_no", "text"))
-    return _parse_texts(short.unionByName(long.repartition(*carried, "chunk_no").drop("chunk_no")), schema)
+    carried = files.drop("body").schema
+    text = F.regexp_replace("body", _HEADER, "")
+    cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{0,{chunk_characters}}}+[^\n]*+\n?"), 0)
+    chunks = F.when(F.octet_length("body") > chunk_characters, cut).otherwise(F.array(text))
+    texts = with_header(files).select(*carried.names, "header", F.posexplode(chunks).alias("chunk_no", "text"))
+    mixed = StructType([*_line_schema(carried, schema), *StructType.fromDDL("header string, chunk_no int")])
+    fields, mixed_fields = to_arrow_schema(schema), to_arrow_schema(mixed)
+
+    def parse_first_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_first = pc.equal(batch["chunk_no"], 0)
+            aside = batch.append_column("line_text", pc.if_else(is_first, None, batch["text"]))
+            aside = aside.append_column("reason", pa.repeat("set_aside", len(batch))).drop_columns("text")
+            for rows in (aside, *_parse_batch(batch.filter(is_first), carried.names, fields)):
+                present = dict(zip(rows.column_names, rows.columns))
+                columns = [present.get(field.name, pa.nulls(len(rows), field.type)) for field in mixed_fields]
+                yield pa.record_batch(columns, mixed_fields.names)
+
+    stored = keep(texts.mapInArrow(parse_first_chunks, mixed))
+    lines = stored.where(F.isnull("chunk_no")).drop("header", "chunk_no")
+    further = stored.where("chunk_no > 0").selectExpr(*carried.names, "header", "chunk_no", "line_text AS text")
+    if not further.isEmpty():
+        dealt = further.repartition(*carried.names, "chunk_no").drop("chunk_no")
+        lines = lines.unionByName(keep(_parse_texts(dealt, schema)))
+    return ParsedFiles(lines, stored.where("chunk_no = 0").select(*carried.names, "header"))
 
 
 def parse_files(spark: SparkSession, path: str, schema: StructType, keep_others: bool = False) -> DataFrame:
     """Parse CSV files on storage, however large, split by split.
 
-    Returns ``file_name``, a unique ``line_id`` and the same columns as :func:`parse_bodies`. With
-    ``keep_others``, columns that the schema does not know follow as text.
+    Returns ``file_name``, a unique ``line_id`` and the line columns of :func:`parse_bodies`. With
+    ``keep_others``, all columns that the schema does not know follow as text.
     """
     text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -63,17 +93,24 @@ def parse_files(spark: SparkSession, path: str, schema: StructType, keep_others:
     headers = first_lines.selectExpr("file_name", KEY_ROWS, "first.line_id AS header_id", "first.text AS header")
     headers = materialize(headers)
     if keep_others:
-        found = headers.select(F.explode(_column_names(F.col("header")))).distinct().collect()
-        others = sorted(name for (name,) in found if name.isidentifier() and name not in (*schema.names, *_RESERVED))
+        found = headers.select(F.explode(_column_names(F.col("header")))).distinct().take(MAX_COLUMNS + 1)
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"The files at {path} name over {MAX_COLUMNS} columns; do some lack their header?")
+        others = sorted(name for (name,) in found if name not in schema.names)
         schema = StructType([*schema, *(StructField(name, StringType()) for name in others)])
     headed = join_lookup(lines, headers, ["file_name"], ["line_id"]).where("line_id != header_id")
     return _parse_texts(headed.select("file_name", "line_id", "header", "text"), schema)
 
 
-def missing_columns(files: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """One row per file and expected column that the header in its ``body`` lacks."""
-    lacking = F.array_except(F.lit(list(expected)), _column_names(F.regexp_extract("body", _HEADER, 1)))
-    return files.withColumn("missing_column", F.explode(lacking)).drop("body")
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``header`` of each ``body``."""
+    return files.withColumn("header", F.regexp_extract("body", _HEADER, 1))
+
+
+def missing_columns(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """One row per file and expected column that its ``header`` lacks."""
+    lacking = F.array_except(F.lit(list(expected)), _column_names(F.col("header")))
+    return headers.withColumn("missing_column", F.explode(lacking)).drop("header")
 
 
 def _column_names(header: Column) -> Column:
@@ -87,18 +124,24 @@ def _column_names(header: Column) -> Column:
 
 def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
     """Parse each ``text``, a run of whole lines, by its ``header``. Other columns are carried along."""
-    carried, arrow_schema = texts.drop("header", "text").schema, to_arrow_schema(schema)
+    carried, fields = texts.drop("header", "text").schema, to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for header in batch["header"].unique():
-                own = batch.filter(pc.equal(batch["header"], header))
-                lines = pc.split_pattern(pc.replace_substring(own["text"], "\r\n", "\n"), "\n")
-                has_text = pc.not_equal(lines.flatten(), "")
-                owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
-                origins = {name: own[name].take(owners) for name in carried.names}
-                fields = type_lines(lines, header.as_py(), arrow_schema)
-                yield pa.record_batch({**origins, "line_text": lines, **fields})
-
-    verdict = [StructField("line_text", StringType()), StructField("reason", StringType())]
-    return texts.mapInArrow(parse, StructType([*carried, *verdict, *schema]))
+            yield from _parse_batch(batch, carried.names, fields)
+
+    return texts.mapInArrow(parse, _line_schema(carried, schema))
+
+
+def _parse_batch(texts: pa.RecordBatch, carried: Sequence[str], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for header in texts["header"].unique():
+        own = texts.filter(pc.equal(texts["header"], header))
+        lines = pc.split_pattern(pc.replace_substring(own["text"], "\r\n", "\n"), "\n")
+        has_text = pc.not_equal(lines.flatten(), "")
+        owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
+        origins = {name: own[name].take(owners) for name in carried}
+        yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header.as_py(), fields)})
+
+
+def _line_schema(carried: StructType, schema: StructType) -> StructType:
+    return StructType([*carried, StructField("line_text", StringType()), StructField("reason", StringType()), *schema])

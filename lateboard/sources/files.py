@@ -16,6 +16,11 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if there is one already."""
     file_system, location = _locate(spark, path)
@@ -26,3 +31,10 @@ def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
     """Have a scratch folder that this process just wrote removed when the process ends."""
     file_system, location = _locate(spark, scratch_path)
     file_system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, scratch_path: str) -> None:
+    """Remove a scratch folder early. Any path that :func:`remove_at_exit` did not get is left alone."""
+    file_system, location = _locate(spark, scratch_path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

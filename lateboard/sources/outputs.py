@@ -26,8 +26,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    # With any other null marker than the empty text, a bare empty field is null and "" stays text.
-    return reader.csv(path, multiLine=True, nullValue="\x00")
+    # With a null marker that no text equals, a bare empty field is null and "" stays text.
+    return reader.csv(path, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lateboard.operators.columns import require_columns
+from lateboard.sources.files import is_folder
 from lateboard.sources.schemas import TABLES
 
 BYTES_PER_BATCH = 64 << 30
@@ -28,5 +29,7 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of the files that arrive in it. A backlog is taken in several batches."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # A stream's plain path must be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # Partition columns are found only under a plain path, but a stream takes a single file only by a pattern.
+    path = f"{data_dir}/{name}.parquet"
+    arriving = reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    return arriving.select(*TABLES[name].names)

@@ -16,7 +16,7 @@ from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.schemas import FLIGHT_LINE
 from lateboard.sources.tables import stream_table
 from lateboard.streaming.sinks import append_batch, catch_up, read_batches
-from lateboard.workspace import run_concurrently
+from lateboard.workspace import run_concurrently, scratch_scope
 
 __all__ = ["stream_flight_files"]
 
@@ -30,12 +30,13 @@ def stream_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = OutputFolder.open(spark, out_dir, "stream_flight_files")
 
+    @scratch_scope()
     def ingest(files: DataFrame, batch_id: int) -> None:
-        parsed = store_lines(parse_bodies(files.drop("file_name"), FLIGHT_LINE))
+        parsed, headers = parse_bodies(files, FLIGHT_LINE, store_lines)
         tables = {
-            "delivered_flights": accepted_lines(parsed),
+            "delivered_flights": accepted_lines(parsed).drop("file_name"),
             "rejected_flights": rejected_lines(parsed, ["file_id"]),
-            "ledger": _ledger(files, parsed),
+            "ledger": _ledger(headers.drop("header"), parsed),
         }
         appends = {name: partial(append_batch, out, name, batch_id, rows) for name, rows in tables.items()}
         run_concurrently(spark, appends)
@@ -50,4 +51,4 @@ def _ledger(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     flights = with_target(clean(accepted_lines(parsed))).groupBy("file_id")
     outcomes = flights.agg(F.count("*").alias("n_clean"), F.sum("is_delayed").alias("n_delayed"))
-    return files.drop("body").join(lines, "file_id", "left").join(outcomes, "file_id", "left").fillna(0)
+    return files.join(lines, "file_id", "left").join(outcomes, "file_id", "left").fillna(0)

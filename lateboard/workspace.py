@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lateboard.sources.files import remove_at_exit
+from lateboard.sources.files import remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +28,7 @@ Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,18 +61,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint(eager=True)
 
 
-def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that each pass over a large result reads only its columns.
 
-    A filter on ``partition_by`` also reads only its own files. All are removed when the process ends.
+    The files are removed when the process ends, or with the :func:`scratch_scope` around the call.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path)
     remove_at_exit(spark, path)
+    if scope := _scope.get():
+        scope.callback(remove_now, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that this thread stores within the block, when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -28,7 +28,7 @@ AIRLINES = [
 AIRPORTS = [
     {"iata_code": "AAA", "airport": "Far\r\nField\n", "city": "NA", "state": "N", "latitude": 1.5, "longitude": -2.25},
     {"iata_code": "BBB", "airport": "L'Est\xa0", "city": "", "state": "E", "latitude": NAN, "longitude": None},
-    {"iata_code": "CCC", "airport": "#3", "city": None, "state": None, "latitude": 0.1, "longitude": 1e-7},
+    {"iata_code": "CCC", "airport": "#3", "city": "\x00", "state": None, "latitude": 0.1, "longitude": 1e-7},
     {"iata_code": "ZZZ", "airport": "Unused", "city": "Far", "state": "W", "latitude": 9.0, "longitude": 9.0},
 ]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 
 from lateboard.catalog import JOBS
 
@@ -18,14 +19,33 @@ LARGE_INPUT_SETTINGS = {
 
 @contextmanager
 def session_settings(spark, settings: Mapping[str, str]):
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that holds, after the block, the physical plan of every query that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (known.apply(at) for at in reversed(range(known.size())))
+
+    plans, last_before = [], next((execution.executionId() for execution in executions()), -1)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    new = takewhile(lambda execution: execution.executionId() > last_before, executions())
+    plans.extend(execution.physicalPlanDescription() for execution in new)
 
 
 def run_jobs(spark, names: Iterable[str], data_dir: str, **options) -> dict[str, Future]:
