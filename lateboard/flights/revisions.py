@@ -32,6 +32,18 @@ def as_unrevised(flights: DataFrame) -> DataFrame:
     )
 
 
+def new_arrivals(stored: DataFrame, flights: DataFrame) -> DataFrame:
+    """The flights reported since the table was stored, as its rows.
+
+    One whose revision came first keeps that revision's values, which now count as an update.
+    """
+    known = stored.where("action != 'inserted'").select("row_id")
+    new_ids = store(flights.select("row_id").join(known, "row_id", "left_anti"))
+    overtaken = store(stored.join(new_ids, "row_id", "left_semi").withColumn("action", F.lit("updated")))
+    unrevised = flights.join(new_ids, "row_id", "left_semi").join(overtaken, "row_id", "left_anti")
+    return as_unrevised(unrevised).unionByName(overtaken)
+
+
 def record_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The revisions that are newer than what is stored, as rows of the stored table."""
     latest = store(latest_revisions(revisions))
@@ -50,10 +62,10 @@ def congestion_slots(flights: DataFrame) -> DataFrame:
     return with_calendar(clean(flights)).select("row_id", *SLOT)
 
 
-def congestion_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    """What ``revised``, the current records of some flights, changes in stored congestion features.
+def congestion_changes(stored: DataFrame, revised: DataFrame, unstored: DataFrame) -> DataFrame:
+    """What ``revised`` records, and the slots of ``unstored`` flights, change in stored congestion features.
 
-    Only the hours and routes that a revised flight left or entered get new counts. Returns the new
+    Only the hours and routes that such a flight left or entered get new counts. Returns the new
     rows with ``old_`` counts and a ``change_kind``: 'added', 'removed', 'changed', or 'moved' for
     a flight whose slot differs while its counts do not.
     """
@@ -63,7 +75,8 @@ def congestion_changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
     before = stored.withColumnsRenamed(old_counts).withColumn("old_slot", F.struct(*SLOT))
     staying = before.join(revised_ids, "row_id", "left_anti").withColumn("new_slot", F.col("old_slot"))
     leaving = before.join(revised_ids, "row_id", "left_semi").drop(*SLOT)
-    entering = congestion_slots(revised).withColumn("new_slot", F.struct(*SLOT))
+    arriving = unstored.join(revised_ids, "row_id", "left_anti")
+    entering = congestion_slots(revised).unionByName(arriving).withColumn("new_slot", F.struct(*SLOT))
     moving = store(leaving.join(entering, "row_id", "full"))
     after = staying.withColumn("stays", F.lit(True)).unionByName(moving.withColumn("stays", F.lit(False)))
 

@@ -18,29 +18,41 @@ __all__ = ["refresh_congestion_features", "upsert_flight_revisions"]
 def upsert_flight_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrected and newly reported records into the stored ``flights`` table, and return it.
 
-    The first run stores the flights. An older revision never replaces a newer one, so revisions
-    may come in any order and batching, and applying them again changes nothing.
+    Each run first stores the flights that the table lacks. An older revision never replaces a newer
+    one, so flights and revisions may come in any order and batching, and a rerun changes nothing.
     """
     table = KeyedTable(spark, OutputFolder.open(spark, out_dir, "upsert_flight_revisions").path("flights"), ["row_id"])
-    if not table.exists():
-        table.replace(revisions.as_unrevised(read_table(spark, data_dir, "flights")))
-    changes = store(revisions.record_changes(table.read(), read_table(spark, data_dir, "flight_revisions")))
-    if not changes.isEmpty():
-        table.merge(changes)
+    flights = read_table(spark, data_dir, "flights")
+    if table.exists():
+        _merge_if_any(table, revisions.new_arrivals(table.read(), flights))
+    else:
+        table.replace(revisions.as_unrevised(flights))
+    _merge_if_any(table, revisions.record_changes(table.read(), read_table(spark, data_dir, "flight_revisions")))
     return table.read().drop("revised_at")
 
 
 def refresh_congestion_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored ``congestion_features`` table up to date with all revisions so far.
+    """Bring the stored ``congestion_features`` table up to date with all flights and revisions so far.
 
     The first run stores the features of the unrevised flights. Returns the flights whose counts
     this run added, removed or changed, including unrevised ones that share an hour or a route.
     """
     out = OutputFolder.open(spark, out_dir, "refresh_congestion_features")
     table = KeyedTable(spark, out.path("congestion_features"), ["row_id"])
-    if not table.exists():
-        table.replace(with_congestion(revisions.congestion_slots(read_table(spark, data_dir, "flights"))))
+    reported = revisions.congestion_slots(read_table(spark, data_dir, "flights"))
+    if table.exists():
+        unstored = reported.join(table.read(), "row_id", "left_anti")
+    else:
+        table.replace(with_congestion(reported))
+        unstored = reported.limit(0)
     revised = revisions.latest_revisions(read_table(spark, data_dir, "flight_revisions"))
-    changes = table.merge(revisions.congestion_changes(table.read(), revised), F.col("change_kind") == "removed")
+    pending = revisions.congestion_changes(table.read(), revised, unstored)
+    changes = table.merge(pending, delete_where=F.col("change_kind") == "removed")
     counts = (column for name in CONGESTION_KEYS for column in (f"old_{name}", f"{name} AS new_{name}"))
     return changes.where("change_kind != 'moved'").selectExpr("row_id", "change_kind", *counts)
+
+
+def _merge_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    changes = store(rows)
+    if not changes.isEmpty():
+        table.merge(changes)

@@ -66,6 +66,20 @@ def test_refreshed_features_equal_a_full_rebuild(spark, tmp_path):
     assert_same_rows(stored.drop("flight_number"), run_sql(rebuild, data_dir))
 
 
+@pytest.mark.parametrize(
+    "job, table", [(upsert_flight_revisions, "flights"), (refresh_congestion_features, "congestion_features")]
+)
+def test_a_rerun_takes_in_new_flights_even_if_their_revisions_came_first(spark, tmp_path, job, table):
+    flights, revisions = (awkward_tables()[name] for name in ("flights", "flight_revisions"))
+    data_dir = write_tables(tmp_path, flights=flights[::2], flight_revisions=revisions[:50])
+    job(spark, data_dir, str(tmp_path / "rerun"))
+    add_file(data_dir, "flights", flights[1::2])
+    add_file(data_dir, "flight_revisions", revisions[50:])
+    for run in ("rerun", "fresh"):
+        job(spark, data_dir, str(tmp_path / run))
+    assert_same_rows(*(KeyedTable(spark, f"{tmp_path}/{run}/{table}", ["row_id"]).read() for run in ("rerun", "fresh")))
+
+
 def test_a_move_that_changes_no_count_is_stored_but_not_reported(spark, tmp_path):
     moved = revision(1, 1, 1, scheduled_departure=2000)
     data_dir, out_dir = write_tables(tmp_path, flights=[flight(1)], flight_revisions=[moved]), str(tmp_path / "out")
