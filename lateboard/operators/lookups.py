@@ -16,9 +16,13 @@ KEY_ROWS = "key_rows"
 
 HOT_KEYS = 20_000
 
-_BROADCAST_CEILING = 256 << 20
+# How large a lookup may be and still be broadcast, if each of its keys serves many rows.
+CEILING_SETTING, _DEFAULT_CEILING = "spark.lateboard.lookupBroadcastCeiling", "256m"
+
 _MANY_ROWS_PER_KEY = 50
 _HASHED_BYTES_PER_TASK = 32 << 20
+# The most 64-bit words of a broadcast Bloom filter, which suits some thirty million keys.
+_FILTER_WORDS = 1 << 22
 
 
 def join_dimension(
@@ -71,14 +75,25 @@ def join_salted(many: DataFrame, one: DataFrame, key: str, hot_share: float = 0.
     A sketch finds every key with over ``hot_share`` of the rows. Those keys' rows are spread over
     all shuffle partitions, and their partner in ``one`` is copied to each. Rows are salted by
     position, which also parts identical ones; ``many`` must therefore come straight from storage,
-    where a retried task finds them in the same order.
+    where a retried task finds them in the same order. Most rows of ``one`` without a partner
+    are dropped before the join.
     """
     salts = shuffle_partitions(many.sparkSession)
     is_hot = F.col(key).isin(many.where(F.isnotnull(key)).freqItems([key], hot_share).first()[0])
     scattered = F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts)
     salted = many.withColumn("_salt", F.when(is_hot, scattered).otherwise(0))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return salted.join(likely_partners(one, many, key).withColumn("_salt", every_salt), [key, "_salt"]).drop("_salt")
+
+
+def likely_partners(rows: DataFrame, others: DataFrame, key: str, filter_words: int = _FILTER_WORDS) -> DataFrame:
+    """The rows whose key is among ``others``, and a few more, by a Bloom filter of bounded size. None is shuffled."""
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"pmod({hashed} >> 18, {filter_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_listed, "left_semi")
 
 
 def _measure(lookup: DataFrame) -> tuple[int, float]:
@@ -94,12 +109,16 @@ def _measure(lookup: DataFrame) -> tuple[int, float]:
 
 
 def _broadcast_limit(spark: SparkSession, rows_per_key: float) -> int:
-    """The session's threshold, raised to a fixed ceiling where a shuffle would move far more than the lookup."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    threshold = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    """The session's threshold, raised to the ceiling where a shuffle would move far more than the lookup."""
+    threshold = _as_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    ceiling = _as_bytes(spark.conf.get(CEILING_SETTING, _DEFAULT_CEILING))
     is_worth_more = threshold > 0 and rows_per_key >= _MANY_ROWS_PER_KEY
-    return max(threshold, _BROADCAST_CEILING) if is_worth_more else threshold
+    return max(threshold, ceiling) if is_worth_more else threshold
+
+
+def _as_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def _shuffle_strategy(spark: SparkSession, lookup_bytes: int) -> str:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateboard.operators.graphs import connected_components
-from lateboard.operators.lookups import KEY_ROWS, join_lookup, join_salted
+from lateboard.operators.lookups import CEILING_SETTING, KEY_ROWS, join_lookup, join_salted, likely_partners
 from lateboard.operators.ordering import SortedRows, latest_per_key, mark_best, number_rows, top_k
 from lateboard.workspace import materialize, small_table
 from tests.sessions import session_settings
@@ -54,6 +54,21 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, as_if_large):
     assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() < 2_400
 
 
+@pytest.mark.parametrize("filter_words, most_strangers", [(1, 20_000), (2_000, 50)])
+def test_a_bloom_filter_keeps_every_partner_and_few_others(spark, filter_words, most_strangers):
+    rows, partners = spark.range(-1, 20_000).toDF("key"), {-1, *range(1, 9_000, 3)}
+    kept = {row.key for row in likely_partners(rows, skewed_rows(spark), "key", filter_words).collect()}
+    assert partners <= kept and len(kept - partners) <= most_strangers
+
+
+@pytest.mark.parametrize("ceiling, is_shuffled", [("1m", False), ("1", True)])
+def test_a_setting_bounds_the_broadcast_of_a_much_used_lookup(spark, capsys, ceiling, is_shuffled):
+    lookup = spark.range(10).selectExpr("id AS key", "id AS value", f"900 AS {KEY_ROWS}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", CEILING_SETTING: ceiling}):
+        join_lookup(skewed_rows(spark), lookup, ["key"]).explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled
+
+
 def test_ordered_totals_carry_across_ranges(spark, either_plan):
     rng = np.random.default_rng(0)
     frame = pd.DataFrame(
