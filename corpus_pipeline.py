@@ -6,6 +6,8 @@ an empty table empty. From the second on, rows without a ``doc_id`` go and one r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from lateboard.llm.packing import WINDOW, pack
 from lateboard.llm.quality import fit_references, quality_verdict
 from lateboard.llm.queries import read_documents
 from lateboard.llm.tokens import tokenize
-from lateboard.workspace import store
+from lateboard.session import build_session
+from lateboard.sources.outputs import OutputFolder
+from lateboard.workspace import scratch_scope
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the packed pieces.
+
+    Each result is written as a Parquet table with its stage's name, and the next stage reads that table.
+    """
+    docs, out = read_documents(spark, sf_dir), OutputFolder.open(spark, out_dir, "corpus_pipeline")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = out.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="the folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.out_dir)
