@@ -21,8 +21,8 @@ from lateboard.workspace import shuffle_partitions
 
 SEED = 42
 
-# A label with more values than this is taken to be a measurement, and is not stratified.
-MAX_STRATA = 19
+# The most classes of a label. Some thousand counts are collected for each.
+MAX_STRATA = 100
 
 # Low bits of the 64-bit key that each counting pass ignores.
 _SHIFTS = (52, 38, 24, 10, 0)
@@ -125,7 +125,7 @@ def _deal(
     keyed = df.select(stratum.alias("stratum"), key.alias("key"))
     counts = _count_ranges(keyed, _SHIFTS[0], at_most=MAX_STRATA * _FIRST_RANGES + 1)
     if len(counts) > MAX_STRATA:
-        return _deal(df, key, None, part_sizes)
+        raise ValueError(f"{label} has over {MAX_STRATA} classes; leave the label out to split without strata")
 
     strata = {value: sum(n for _, n in ranges) for value, ranges in counts.items()}
     starts = [
