@@ -27,7 +27,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(job).parameters
     if args.model and "settings" not in accepted:
         parser.error(f"{args.job} trains no model")
-    offered = {"out_dir": args.out, "settings": ModelSettings(**dict(args.model))}
+    if args.saved and "models_dir" not in accepted:
+        parser.error(f"{args.job} uses no saved models")
+    offered = {"out_dir": args.out, "models_dir": args.saved, "settings": ModelSettings(**dict(args.model))}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lateboard").setLevel(logging.INFO)
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--out", help="the folder to write to")
+    run.add_argument("--saved", metavar="FOLDER", help="use the models that an earlier job saved in this folder")
     run.add_argument("--master", help="the Spark master, if not set by spark-submit")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
     run.add_argument(

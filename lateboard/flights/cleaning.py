@@ -34,11 +34,9 @@ def clean(flights: DataFrame) -> DataFrame:
     return filled.withColumn("fl_date", flight_date())
 
 
-def report_undated(clean_flights: DataFrame) -> int:
+def report_undated(n_undated: int) -> None:
     """Warn about clean flights without a valid date, which get no holiday flags or hourly congestion."""
-    n_undated = clean_flights.where(F.isnull("fl_date")).count()
     log.log(logging.WARNING if n_undated else logging.INFO, "%d clean flights have no valid date", n_undated)
-    return n_undated
 
 
 def funnel(flights: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateboard.flights.cleaning import enrich
+from lateboard.flights.cleaning import enrich, report_undated
 from lateboard.functions import calendar
 from lateboard.functions.values import all_present, flag
 from lateboard.operators.lookups import KEY_ROWS, join_lookup
@@ -60,6 +60,14 @@ def congestion_tables(flights: DataFrame) -> dict[str, DataFrame]:
     return run_concurrently(flights.sparkSession, tasks)
 
 
+def tally_flights(tables: Mapping[str, DataFrame]) -> int:
+    """How many flights some :func:`congestion_tables` counted, with a warning about the undated ones."""
+    hours = tables["flights_same_hour_origin"]
+    by_dating = dict(hours.groupBy(F.isnotnull("fl_date")).sum(KEY_ROWS).collect())
+    report_undated(by_dating.get(False, 0))
+    return sum(by_dating.values())
+
+
 def with_congestion(flights: DataFrame, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Add both congestion features, counted among ``flights`` unless other ``tables`` are given.
 
@@ -90,5 +98,7 @@ def complete_feature_table(featured: DataFrame, airlines: DataFrame, airports: D
 
 def feature_table(clean_flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Clean flights with names and places, and calendar, congestion and target features."""
-    featured = with_congestion(with_target(with_calendar(clean_flights)))
-    return complete_feature_table(featured, airlines, airports)
+    flights = with_target(with_calendar(clean_flights))
+    congestion = congestion_tables(flights)
+    tally_flights(congestion)
+    return complete_feature_table(with_congestion(flights, congestion), airlines, airports)

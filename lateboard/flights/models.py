@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,11 @@ from lateboard.functions.values import all_present, map_values
 from lateboard.ml.encoding import apply_codes, fit_codes
 from lateboard.ml.predictor import Predictor
 from lateboard.ml.settings import ModelSettings
-from lateboard.ml.supervised import ModelColumns, fit_classifier, fit_regressor
+from lateboard.ml.supervised import ModelColumns, fit_classifier, fit_regressor, lay_out
 from lateboard.ml.validation import Fit
 from lateboard.operators.sampling import sample_rows
-from lateboard.workspace import run_concurrently, small_table, store
+from lateboard.sources.switched_folder import SwitchedFolder
+from lateboard.workspace import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +68,14 @@ def has_all_features() -> Column:
     return all_present([*NUMERIC_FEATURES, *FIXED_CODES])
 
 
-def report_incomplete(flights: DataFrame) -> int:
+def count_incomplete(flights: DataFrame) -> int:
+    """How many flights lack a feature, without counting their congestion."""
+    return with_congestion_placeholders(flights).where(~has_all_features()).count()
+
+
+def report_incomplete(n_incomplete: int) -> None:
     """Warn about the flights that lack a feature, and that no model can therefore use."""
-    n_incomplete = with_congestion_placeholders(flights).agg(F.count_if(~has_all_features())).first()[0]
     log.log(logging.WARNING if n_incomplete else logging.INFO, "%d flights lack a model feature", n_incomplete)
-    return n_incomplete
 
 
 def encode(featured: DataFrame, codes: DataFrame) -> DataFrame:
@@ -93,10 +97,10 @@ def regressor(kind: str, settings: ModelSettings) -> Fit:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Flights with calendar and target features, and the lookups that turn them into a model matrix."""
+    """Flights with calendar, congestion and target features, and the lookups that a model of them keeps."""
 
-    flights: DataFrame
-    congestion: dict[str, DataFrame]
+    featured: DataFrame
+    route_counts: DataFrame
     codes: DataFrame
 
     @classmethod
@@ -106,26 +110,28 @@ class ModelInputs:
         tasks = {
             "congestion": partial(congestion_tables, flights),
             "codes": partial(fit_codes, chosen, list(LEARNED_CODES)),
-            "incomplete": partial(report_incomplete, chosen),
         }
-        done = run_concurrently(flights.sparkSession, tasks)
-        return cls(chosen, done["congestion"], done["codes"])
+        congestion, codes = run_concurrently(flights.sparkSession, tasks).values()
+        return cls(with_congestion(chosen, congestion), congestion["route_popularity"], codes)
 
-    def late_only(self) -> ModelInputs:
-        late = self.flights.where(is_late())
-        return replace(self, flights=late, codes=fit_codes(late, list(LEARNED_CODES)))
+    @classmethod
+    def of_featured(cls, featured: DataFrame, route_counts: DataFrame) -> ModelInputs:
+        """For flights that have their congestion features already."""
+        return cls(featured, route_counts, fit_codes(featured, list(LEARNED_CODES)))
 
     def matrix(self) -> DataFrame:
         """``row_id``, the ``FEATURES`` and the ``LABELS`` of each flight that has every feature."""
-        complete = with_congestion(self.flights, self.congestion).where(has_all_features())
-        return encode(complete, self.codes).select(*ROW_ID, *FEATURES, *LABELS)
+        return encode(self.featured.where(has_all_features()), self.codes).select(*ROW_ID, *FEATURES, *LABELS)
 
     def training_rows(self) -> DataFrame:
-        """The matrix, stored for the many passes of training."""
-        return store(self.matrix())
+        """The matrix, written once in the layout that every model and fold trains on."""
+        n_flights = (self.codes.agg(F.sum("n_rows")).first()[0] or 0) // len(LEARNED_CODES)
+        rows = lay_out(self.matrix(), ROW_ID, n_flights)
+        report_incomplete(n_flights - rows.count())
+        return rows
 
     def model(self, predictor: Predictor) -> DelayModel:
-        return DelayModel(predictor, self.codes, self.congestion["route_popularity"])
+        return DelayModel(predictor, self.codes, self.route_counts)
 
 
 @dataclass(frozen=True)
@@ -144,29 +150,31 @@ class DelayModel:
         scored = self.predictor.predict(inputs, output)
         return scored.select("_row.*", F.when(F.col("_scorable"), F.col(output)).alias(output))
 
-    def save(self, path: str) -> None:
-        """Replace the model at ``path``."""
-        self.predictor.save(self.codes.sparkSession, path)
-        self.codes.write.parquet(f"{path}/codes")
-        self.route_counts.write.parquet(f"{path}/route_counts")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DelayModel:
-        tables = (spark.read.parquet(f"{path}/{name}") for name in ("codes", "route_counts"))
-        return cls(Predictor.load(spark, path), *tables)
+        """The model that was last published at ``path``."""
+        return cls._read(spark, SwitchedFolder(spark, path).current())
 
     def publish(self, path: str, matrix: DataFrame) -> DelayModel:
-        """Save the model and return it reloaded, after a spot check that both predict the same."""
-        self.save(path)
-        reloaded = DelayModel.load(matrix.sparkSession, path)
-        check_rows = sample_rows(matrix, _SPOT_CHECK_ROWS, ROW_ID)
-        both = reloaded.predictor.predict(self.predictor.predict(check_rows, "before"), "after")
-        n_different = both.agg(F.count_if(F.col("before") != F.col("after"))).first()[0]
-        if n_different:
-            raise RuntimeError(f"The model saved at {path} predicts differently for {n_different} rows")
+        """Save the model and return it reloaded, after a spot check that both predict the same.
+
+        An earlier model at ``path`` stays in use until then, so a stop or a failed check loses nothing.
+        """
+        spark = matrix.sparkSession
+        with SwitchedFolder(spark, path).replacing() as folder:
+            self.predictor.save(spark, folder)
+            self.codes.write.parquet(f"{folder}/codes")
+            self.route_counts.write.parquet(f"{folder}/route_counts")
+
+            reloaded = self._read(spark, folder)
+            check_rows = sample_rows(matrix, _SPOT_CHECK_ROWS, ROW_ID)
+            both = reloaded.predictor.predict(self.predictor.predict(check_rows, "before"), "after")
+            n_different = both.agg(F.count_if(F.col("before") != F.col("after"))).first()[0]
+            if n_different:
+                raise RuntimeError(f"The model saved at {path} predicts differently for {n_different} rows")
         return reloaded
 
-
-def withdraw_model(spark: SparkSession, path: str, reason: str) -> None:
-    """Replace the model at ``path`` with a note, so that an earlier run's model cannot be mistaken for this one's."""
-    small_table(spark, [(reason,)], "reason string").write.mode("overwrite").json(path)
+    @classmethod
+    def _read(cls, spark: SparkSession, folder: str) -> DelayModel:
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("codes", "route_counts"))
+        return cls(Predictor.load(spark, folder), *tables)

@@ -5,21 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateboard.flights.features import ROW_ID
-from lateboard.flights.models import FIXED_CODES, FOLDS, LEARNED_CODES, ModelInputs, is_late
+from lateboard.flights.features import ROUTE, ROW_ID
+from lateboard.flights.models import (
+    FIXED_CODES,
+    FOLDS,
+    LEARNED_CODES,
+    ModelInputs,
+    count_incomplete,
+    is_late,
+    report_incomplete,
+)
 from lateboard.functions.calendar import hhmm_hour
 from lateboard.functions.values import map_values
 from lateboard.ml.encoding import fit_codes
 from lateboard.ml.scaling import Scaler
 from lateboard.ml.weights import ClassSizes
 from lateboard.operators.columns import as_rows, nans_to_nulls
+from lateboard.operators.history import prior_means
+from lateboard.operators.lookups import join_lookup
 from lateboard.operators.sampling import assign_folds, split_rows
 from lateboard.plans.inputs import load_clean, load_flights, load_labelled
 from lateboard.sources.tables import read_table
+from lateboard.workspace import materialize
 
 __all__ = [
     "category_codes",
     "class_weights",
+    "historical_delay_features",
     "late_flight_split",
     "model_matrix",
     "standardize_measures",
@@ -49,7 +61,20 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the 15 model features and both labels, and report how many flights lack a feature."""
-    return ModelInputs.of(load_flights(spark, data_dir)).matrix()
+    flights = load_flights(spark, data_dir)
+    report_incomplete(count_incomplete(flights))
+    return ModelInputs.of(flights).matrix()
+
+
+def historical_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each flight the number and mean arrival delay of its route's and its origin's flights on earlier days."""
+    flights = load_clean(spark, data_dir)
+    featured = flights.select(*ROW_ID, "fl_date", *ROUTE)
+    for scope, keys in {"route": ROUTE, "origin": ("origin_airport",)}.items():
+        names = {"n_prior": f"{scope}_n_prior", "prior_mean": f"{scope}_mean_delay"}
+        past = materialize(prior_means(flights, keys, "fl_date", "arrival_delay").withColumnsRenamed(names))
+        featured = join_lookup(featured, past, [*keys, "fl_date"], ROW_ID)
+    return featured.drop(*ROUTE)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,13 @@ def build_feature_table(
     """
     flights = clean(read_table(spark, data_dir, "flights", keep_others))
     features = feature_table(flights, *load_lookups(spark, data_dir))
-    report_undated(flights)
     return OutputFolder.open(spark, out_dir, "build_feature_table").write_csv("processed_flights", features)
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep completed flights with known delays, fill missing cause minutes and add the flight date."""
     flights = load_clean(spark, data_dir)
-    report_undated(flights)
+    report_undated(flights.where(F.isnull("fl_date")).count())
     return flights
 
 

@@ -1,83 +1,93 @@
-"""Jobs that apply saved delay models to flights that have not flown yet."""
+"""Jobs that apply saved delay models to flights that they were not trained on."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateboard.flights.cleaning import flight_date
-from lateboard.flights.features import CONGESTION_KEYS, ROUTE, count_congestion, with_calendar, with_congestion
-from lateboard.flights.models import (
-    DelayModel,
-    ModelInputs,
-    classifier,
-    has_all_features,
-    is_late,
-    regressor,
-    withdraw_model,
-)
-from lateboard.functions.values import all_present
+from lateboard.flights.features import CONGESTION_KEYS, ROW_ID, with_calendar
+from lateboard.flights.models import LABELS, is_late
+from lateboard.flights.saved_models import SavedModels
+from lateboard.ml.metrics import classifier_scores
 from lateboard.ml.settings import DEFAULT_SETTINGS, ModelSettings
-from lateboard.ml.validation import Fit, try_fit
-from lateboard.operators.columns import nans_to_nulls
+from lateboard.operators.columns import drop_missing, nans_to_nulls
 from lateboard.plans.inputs import load_flights
 from lateboard.sources.outputs import OutputFolder
 from lateboard.sources.tables import read_table
-from lateboard.workspace import materialize, run_concurrently, spread
+from lateboard.workspace import spread
+
+__all__ = ["backtest_saved_models", "score_planned_flights"]
 
-__all__ = ["score_planned_flights"]
+_PREDICTIONS = ("delay_probability", "minutes_if_late")
+_MONTH = ["year", "month"]
 
 
 def score_planned_flights(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    models_dir: str | None = None,
     classifier_kind: str = "logistic",
     regressor_kind: str = "forest",
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Give each planned flight a risk of delay and its expected minutes if late.
 
-    Trains on all past flights, saves ``classifier`` and ``regressor``, scores with the reloaded
-    models, and writes ``scored_timetable``. To use models saved earlier, see :func:`score_timetable`.
+    Uses the models that an earlier job saved in ``models_dir``. Without that folder, it first trains
+    on all past flights and saves ``classifier`` and ``regressor``. Writes ``scored_timetable``.
     """
     out = OutputFolder.open(spark, out_dir, "score_planned_flights")
-    inputs = ModelInputs.of(load_flights(spark, data_dir))
-    past = inputs.training_rows()
-    planned = read_table(spark, data_dir, "planned_flights")
-
-    def publish(name: str, fit: Fit, rows: DataFrame) -> DelayModel | None:
-        if predictor := try_fit(fit, rows):
-            return inputs.model(predictor).publish(out.path(name), rows)
-        withdraw_model(spark, out.path(name), f"Too few flights to train a {name}")
-        return None
-
-    tasks = {
-        "delay_probability": lambda: publish("classifier", classifier(classifier_kind, settings), past),
-        "minutes_if_late": lambda: publish("regressor", regressor(regressor_kind, settings), past.where(is_late())),
-    }
-    models = run_concurrently(spark, tasks)
-    featured = _with_features(planned, inputs.congestion["route_popularity"])
-    return out.write("scored_timetable", _score(featured, models))
-
-
-def score_timetable(planned: DataFrame, delay_classifier: DelayModel, delay_regressor: DelayModel) -> DataFrame:
-    """Score planned flights with models from ``DelayModel.load``, without training anything."""
-    featured = _with_features(planned, delay_classifier.route_counts)
-    return _score(featured, {"delay_probability": delay_classifier, "minutes_if_late": delay_regressor})
-
-
-def _with_features(planned: DataFrame, route_counts: DataFrame) -> DataFrame:
-    """Hourly congestion comes from the timetable itself; route popularity from the past, 0 for a new route."""
-    flights = nans_to_nulls(spread(planned)).withColumnRenamed("plan_id", "row_id")
-    dated = with_calendar(flights.withColumn("fl_date", flight_date()))
-    hour_counts = materialize(count_congestion(dated, "flights_same_hour_origin"))
-    featured = with_congestion(dated, {"flights_same_hour_origin": hour_counts, "route_popularity": route_counts})
-    return featured.withColumn("route_popularity", F.when(all_present(ROUTE), F.coalesce("route_popularity", F.lit(0))))
-
-
-def _score(featured: DataFrame, models: dict[str, DelayModel | None]) -> DataFrame:
-    scored = featured.withColumn("scorable", has_all_features())
-    for output, model in models.items():
-        scored = model.predict(scored, output) if model else scored.withColumn(output, F.lit(None).cast("double"))
-    return scored.select(F.col("row_id").alias("plan_id"), *CONGESTION_KEYS, "scorable", *models)
+    if models_dir:
+        models = SavedModels.load(spark, models_dir)
+    else:
+        models = SavedModels.train(load_flights(spark, data_dir), out, classifier_kind, regressor_kind, settings)
+
+    planned = nans_to_nulls(spread(read_table(spark, data_dir, "planned_flights")))
+    flights = with_calendar(planned.withColumns({"row_id": F.col("plan_id"), "fl_date": flight_date()}))
+    scored = models.score(flights).select("plan_id", *CONGESTION_KEYS, "scorable", *_PREDICTIONS)
+    return out.write("scored_timetable", scored)
+
+
+def backtest_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    cutoff: date = date(2015, 10, 1),
+    classifier_kind: str = "logistic",
+    regressor_kind: str = "forest",
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Score the flights from a cutoff on with saved models, and report month by month how well these hold up.
+
+    Without ``models_dir``, it first trains on the flights before the cutoff and saves ``classifier`` and
+    ``regressor``. ``baseline_mae`` is the error of always predicting the regressor's mean training label.
+    Writes ``scores`` and ``monthly_report``.
+    """
+    out, flights = OutputFolder.open(spark, out_dir, "backtest_saved_models"), load_flights(spark, data_dir)
+    is_later = F.col("fl_date") >= cutoff
+    if models_dir:
+        models = SavedModels.load(spark, models_dir)
+    else:
+        models = SavedModels.train(flights.where(~is_later), out, classifier_kind, regressor_kind, settings)
+
+    scored = models.score(spread(flights.where(is_later))).where("scorable")
+    scores = out.write("scores", scored.select(*ROW_ID, *_MONTH, *LABELS, *_PREDICTIONS))
+    usual_minutes = models.regressor.predictor.label_mean if models.regressor else None
+    return out.write("monthly_report", _monthly_report(scores, usual_minutes))
+
+
+def _monthly_report(scores: DataFrame, usual_minutes: float | None) -> DataFrame:
+    guesses = {"mae": F.col("minutes_if_late"), "baseline_mae": F.lit(usual_minutes)}
+    months = scores.groupBy(*_MONTH).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("is_delayed").alias("n_delayed"),
+        F.count_if(is_late()).alias("n_late"),
+        *(F.avg(F.when(is_late(), F.abs(scores.arrival_delay - guess))).alias(name) for name, guess in guesses.items()),
+    )
+    ranking = classifier_scores(drop_missing(scores, ["delay_probability"]), _MONTH, "is_delayed", "delay_probability")
+    report = months.join(ranking.select(*_MONTH, "auc"), _MONTH, "left")
+    return report.select(*_MONTH, "n_rows", "n_delayed", "n_late", "auc", *guesses)

@@ -1,4 +1,4 @@
-"""Training and scoring, with small ensembles so that the tests stay quick."""
+"""Training and scoring. The jobs that fit one model run at full size; the others use small ensembles."""
 
 import math
 from dataclasses import replace
@@ -8,12 +8,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from lateboard.flights.models import FEATURES, DelayModel
+from lateboard.flights.models import FEATURES
+from lateboard.ml import supervised
 from lateboard.ml.predictor import Predictor
-from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, TooFewRows, fit_classifier, fit_regressor
+from lateboard.ml.supervised import CLASSIFIERS, ModelColumns, TooFewRows, fit_classifier, fit_regressor, lay_out
 from lateboard.plans.classification import forest_delay_predictions
-from lateboard.plans.timetable import score_planned_flights, score_timetable
-from lateboard.sources.tables import read_table
+from lateboard.plans.model_inputs import model_matrix
+from lateboard.plans.timetable import backtest_saved_models, score_planned_flights
 from tests import brute_force
 from tests.builders import SMALL_MODELS, flight, write_tables
 from tests.comparison import assert_same_rows
@@ -27,10 +28,10 @@ def planted(spark):
     return spark.range(23_000).selectExpr(*columns)
 
 
-def test_a_sharded_forest_has_all_its_trees_and_reloads_exactly(spark, planted, tmp_path):
-    settings = replace(SMALL_MODELS, regressor_trees=7)
+def test_a_regressor_sees_all_rows_even_in_a_trial_and_reloads_exactly(spark, planted, tmp_path):
+    settings = replace(SMALL_MODELS, regressor_trees=7, trial_rows=200)
     forest = fit_regressor("forest", planted, ModelColumns(["id"], ["noise", "signal"], "minutes"), settings)
-    assert [part.getNumTrees for part in forest.parts] == [3, 2, 2]
+    assert (forest.model.getNumTrees, forest.scaler.n_rows, forest.label_mean) == (7, 23_000, 22.5)
     assert forest.importances() == {"noise": 0, "signal": 1}
     scored = forest.predict(planted, "guess")
     assert scored.where("abs(guess - minutes) > 1e-9").isEmpty()
@@ -38,28 +39,14 @@ def test_a_sharded_forest_has_all_its_trees_and_reloads_exactly(spark, planted,
     assert_same_rows(Predictor.load(spark, str(tmp_path / "model")).predict(planted, "guess"), scored, tolerance=0)
 
 
-def test_a_forest_survives_shards_without_the_rare_class(planted):
-    rare = planted.selectExpr("id", "signal", "int(id = 9) AS y")
-    forest = fit_classifier("forest", rare, ModelColumns(["id"], ["signal"], "y"), SMALL_MODELS)
-    assert forest.predict(rare, "chance").where("chance > 0").select("signal").distinct().collect() == [(9,)]
-
-
 def test_a_fit_does_not_depend_on_how_its_rows_arrived(planted):
     def predictions(rows):
         columns = ModelColumns(["id"], ["noise", "signal"], "y")
-        return fit_classifier("forest", rows, columns, SMALL_MODELS).predict(planted, "chance")
+        return fit_classifier("forest", lay_out(rows, ["id"], 23_000), columns, SMALL_MODELS).predict(planted, "chance")
 
     assert_same_rows(predictions(planted), predictions(planted.repartition(5)), tolerance=1e-12)
 
 
-@pytest.mark.parametrize("tolerance, n_trees", [(3e-4, 1), (None, 4)])
-def test_boosting_ends_once_it_has_converged_unless_told_otherwise(planted, tolerance, n_trees):
-    settings = replace(SMALL_MODELS, boosting_tolerance=tolerance)
-    boosted = fit_regressor("boosted", planted, ModelColumns(["id"], ["signal"], "minutes"), settings)
-    assert boosted.parts[0].getNumTrees == n_trees
-    assert boosted.predict(planted, "guess").where("abs(guess - minutes) > 1e-9").isEmpty()
-
-
 def test_a_trial_run_fits_a_sample(planted):
     columns = ModelColumns(["id"], ["signal"], "y")
     assert fit_classifier("logistic", planted, columns, replace(SMALL_MODELS, trial_rows=200)).scaler.n_rows == 200
@@ -76,22 +63,52 @@ def test_flights_of_one_class_are_all_predicted_to_be_in_it(spark, tmp_path):
     assert forest_delay_predictions(spark, data_dir).select("probability", "predicted").collect() == [(1, 1)] * 6
 
 
+@pytest.mark.parametrize("job", [model_matrix, forest_delay_predictions])
+def test_flights_that_lack_a_feature_are_left_out_and_reported(spark, tmp_path, caplog, job):
+    flights = [flight(1), flight(2, airline=None), flight(3, distance=None), flight(4, day=32)]
+    assert job(spark, write_tables(tmp_path, flights=flights)).count() == 2
+    assert "2 flights lack a model feature" in caplog.text
+
+
 @pytest.fixture(scope="module")
-def results(spark, medium_dir):
+def fitted_models():
+    return []
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, fitted_models):
     jobs = [
+        "boosted_delay_predictions",
+        "boosted_minutes_predictions",
+        "forest_delay_predictions",
+        "forest_minutes_predictions",
+        "delay_feature_importance",
         "cross_validate_logistic",
         "class_weighting_effect",
         "logistic_delay_probabilities",
-        "delay_feature_importance",
-        "forest_delay_predictions",
-        "boosted_delay_predictions",
-        "forest_minutes_predictions",
-        "boosted_minutes_predictions",
     ]
-    finished = run_jobs(spark, jobs, medium_dir, settings=SMALL_MODELS)
+
+    def recorded(scaler, model, label_mean):
+        fitted_models.append(model)
+        return Predictor(scaler, model, label_mean)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(supervised, "Predictor", recorded)
+        finished = run_jobs(spark, jobs, medium_dir)
     return lambda job: finished[job].result().to_pandas()
 
 
+def test_by_default_each_ensemble_is_one_model_with_all_its_trees(results, fitted_models):
+    ensembles = [model for model in fitted_models if model.hasParam("maxDepth")]
+    assert {(type(model).__name__, len(model.trees), model.getMaxDepth()) for model in ensembles} == {
+        ("RandomForestClassificationModel", 200, 15),
+        ("RandomForestRegressionModel", 150, 15),
+        ("GBTClassificationModel", 200, 8),
+        ("GBTRegressionModel", 200, 8),
+    }
+    assert {(model.getMinInfoGain(), model.getMinWeightFractionPerNode()) for model in ensembles} == {(0, 0)}
+
+
 @pytest.fixture(scope="module")
 def matrix(medium_dir):
     return brute_force.sql_frame("model_matrix", medium_dir).sort_values("row_id")
@@ -136,11 +153,11 @@ def test_tree_classifiers_beat_chance_on_held_out_flights(results, matrix, job):
 
 
 @pytest.mark.parametrize("job", ["forest_minutes_predictions", "boosted_minutes_predictions"])
-def test_regressors_beat_the_mean_on_held_out_flights(results, matrix, job):
+def test_regressors_follow_the_minutes_of_held_out_flights(results, matrix, job):
     scored = results(job)
     test, train = scored[scored.side == "test"], scored[scored.side == "train"]
     assert sorted(scored.row_id) == matrix.row_id[matrix.arrival_delay > 0].tolist()
-    assert test.residual.abs().mean() < (test.arrival_delay - train.arrival_delay.mean()).abs().mean()
+    assert 0.1 < test.predicted_minutes.corr(test.arrival_delay) < 0.7
     assert train.predicted_minutes.mean() == pytest.approx(train.arrival_delay.mean(), rel=0.1)
 
 
@@ -148,10 +165,11 @@ def test_regressors_beat_the_mean_on_held_out_flights(results, matrix, job):
 def test_saved_models_score_the_timetable(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
     scored = score_planned_flights(spark, data_dir, str(tmp_path), settings=SMALL_MODELS)
-    models = (DelayModel.load(spark, str(tmp_path / name)) for name in ("classifier", "regressor"))
-    assert_same_rows(score_timetable(read_table(spark, data_dir, "planned_flights"), *models), scored, tolerance=0)
+    planned = pq.read_table(f"{data_dir}/planned_flights.parquet")
+    timetable_only = write_tables(tmp_path / "timetable", planned_flights=planned.to_pylist())
+    assert_same_rows(score_planned_flights(spark, timetable_only, models_dir=str(tmp_path)), scored, tolerance=0)
 
-    plans = pq.read_table(f"{data_dir}/planned_flights.parquet").to_pandas().merge(scored.toPandas(), how="left")
+    plans = planned.to_pandas().merge(scored.toPandas(), how="left")
     route = ["origin_airport", "destination_airport"]
     flown = brute_force.sql_frame("clean_flights", data_dir).groupby(route).flight_number.count().rename("flown")
     popularity = plans.join(flown, on=route).flown.fillna(0).where(plans[route].notna().all(axis=1))
@@ -165,3 +183,30 @@ def test_saved_models_score_the_timetable(spark, request, folder, tmp_path):
     assert plans.scorable.equals(complete)
     assert plans.delay_probability.between(0, 1).equals(complete)
     assert np.isfinite(plans.minutes_if_late).equals(complete)
+    if folder == "medium_dir":
+        outputs = plans[["delay_probability", "minutes_if_late"]]
+        assert (outputs[hour.between(17, 20)].mean() > outputs[hour.between(5, 8)].mean()).all()
+
+
+def test_a_backtest_reports_its_scores_and_repeats_from_the_later_flights_alone(spark, medium_dir, matrix, tmp_path):
+    saved = tmp_path / "saved"
+    report = backtest_saved_models(spark, medium_dir, str(saved), settings=SMALL_MODELS)
+    scores = pd.read_parquet(saved / "scores")
+    assert sorted(scores.row_id) == matrix.row_id[matrix.month >= 10].tolist()
+    usual = matrix.query("month < 10 and arrival_delay > 0").arrival_delay.mean()
+    for row, (month, own) in zip(sorted(report.collect()), scores.groupby(["year", "month"]), strict=True):
+        late, auc = own[own.arrival_delay > 0], brute_force.auc(own.is_delayed, own.delay_probability)
+        errors = [(late.arrival_delay - guess).abs().mean() for guess in (late.minutes_if_late, usual)]
+        assert tuple(row) == pytest.approx((*month, len(own), own.is_delayed.sum(), len(late), auc, *errors))
+        assert 0.53 < auc < 0.85
+
+    files = {path: path.stat().st_mtime_ns for path in saved.rglob("*")}
+    later = pq.read_table(f"{medium_dir}/flights.parquet", filters=[("month", ">=", 10)]).to_pylist()
+    again = backtest_saved_models(spark, write_tables(tmp_path / "later", flights=later), models_dir=str(saved))
+    assert_same_rows(again, report)
+    assert {path: path.stat().st_mtime_ns for path in saved.rglob("*")} == files
+
+
+def test_a_folder_without_models_is_refused(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        score_planned_flights(spark, small_dir, models_dir=str(tmp_path))

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from lateboard.sources.outputs import OutputFolder
+from lateboard.sources.switched_folder import SwitchedFolder
 from lateboard.workspace import CHECKPOINT_SETTING, materialize, run_concurrently, shared_folder
 
 
@@ -34,3 +35,23 @@ def test_a_rerun_replaces_its_own_tables_and_nothing_else(spark, tmp_path):
     out.write("numbers", spark.range(9))
     assert out.write("numbers", spark.range(2)).count() == 2
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_switched_folder_keeps_its_content_until_the_next_is_whole(spark, tmp_path):
+    folder = SwitchedFolder(spark, str(tmp_path))
+
+    def save(size: int, stop: bool = False) -> None:
+        with folder.replacing() as slot:
+            spark.range(size).write.parquet(f"{slot}/rows")
+            if stop:
+                raise InterruptedError
+
+    save(1)
+    with pytest.raises(InterruptedError):
+        save(2, stop=True)
+    assert spark.read.parquet(f"{folder.current()}/rows").count() == 1
+    save(3)
+    assert spark.read.parquet(f"{folder.current()}/rows").count() == 3
+    assert len(list(tmp_path.glob("*/rows"))) == 1
+    folder.withdraw("No rows")
+    assert not folder.exists()
