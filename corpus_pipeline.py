@@ -30,7 +30,9 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated three-line windows and recount ``n_chars``. A document that loses all its words goes."""
-    shortened = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # In a struct, no other column can clash with those that the operator adds.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_lines(docs.select("doc_id", "text", others))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
