@@ -9,17 +9,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateboard.llm.bloom_filter import TYPICAL_COUNTS, build_shard, probe_levels
 from lateboard.llm.corpus import keyed_texts
-from lateboard.llm.shards import VALUES_PER_SHARD, count_hashes, range_of, shard_count
-from lateboard.llm.text import Ragged, find_sorted, hashed_words, in_blocks
+from lateboard.llm.shards import VALUES_PER_SHARD, count_hashes, gather, range_of, scatter, shard_count
+from lateboard.llm.text import COUNTING_BYTES, Ragged, find_sorted, hashed_words, in_blocks
 from lateboard.workspace import materialize, store
 
 # The largest filter that every task gets a copy of.
@@ -35,6 +37,8 @@ _BYTES_PER_WORD = 6
 _HALF_TRUST_COUNT = 100
 _GREATEST_TRUST = 0.5
 
+_SCORES = "doc_id long, n_tokens long, score double"
+
 _Levels = Callable[[np.ndarray], np.ndarray]
 
 
@@ -92,8 +96,7 @@ class LanguageModel:
         n_shards = shard_count(order * (n_bytes or 0) // _BYTES_PER_WORD)
 
         def ngrams(block: pa.RecordBatch) -> np.ndarray:
-            tokens = _tokens(block)
-            return np.concatenate([_ngram_keys(tokens, length).values for length in range(1, order + 1)])
+            return _all_keys(_tokens(block["text"]), order)
 
         def build(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             is_token = keys & _LENGTH_MASK == 1
@@ -111,21 +114,11 @@ class LanguageModel:
         """Each document's ``n_tokens``, the log10 probability of its text as ``score``, and its ``perplexity``.
 
         A filter of up to ``broadcast_bytes`` is broadcast, and nothing is shuffled. A larger one stays in its
-        shards and the n-grams travel to them, with the same result.
+        shards and the n-grams travel to them in bulk, with the same result.
         """
-        texts, smoothing = keyed_texts(docs), self.smoothing
-        whole_filter = self._broadcast_filter() if self.filter_bytes <= broadcast_bytes else None
-        if whole_filter is None:
-            texts = texts.join(self._probe_in_shards(texts), "doc_id", "left")
-
-        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
-                tokens = _tokens(block)
-                levels_of = _listed_levels(block["found"]) if whole_filter is None else _probed_levels(whole_filter)
-                scores = smoothing.log_probabilities(tokens, levels_of)
-                yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": tokens.sizes, "score": scores})
-
-        scored = texts.mapInArrow(score_blocks, "doc_id long, n_tokens long, score double")
+        texts = keyed_texts(docs)
+        is_small = self.filter_bytes <= broadcast_bytes
+        scored = self._score_in_place(texts) if is_small else self._score_by_shards(texts)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def baseline(self, docs: DataFrame, common_tokens: int = COMMON_TOKENS) -> DataFrame:
@@ -142,7 +135,7 @@ class LanguageModel:
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, known_counts = common.value[0], np.append(common.value[1], 0)
             for block in in_blocks(batches):
-                tokens = _ngram_keys(_tokens(block), 1)
+                tokens = _ngram_keys(_tokens(block["text"]), 1)
                 keys, places = np.unique(tokens.values.view(np.int64), return_inverse=True)
                 counts = known_counts[find_sorted(known, keys)][places]
                 rare = tokens.where(counts == 0)
@@ -157,6 +150,16 @@ class LanguageModel:
         base_score = F.sum("log_counts") - F.sum("n_tokens") * math.log10(self.smoothing.add_one_total)
         return parts.groupBy("doc_id").agg(F.sum("n_known").alias("n_known"), base_score.alias("base_score"))
 
+    def _score_in_place(self, texts: DataFrame) -> DataFrame:
+        whole_filter, smoothing = self._broadcast_filter(), self.smoothing
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            levels_of = partial(probe_levels, Ragged(*whole_filter.value))
+            for block in in_blocks(batches):
+                yield _scores(block["doc_id"], _tokens(block["text"]), smoothing, levels_of)
+
+        return texts.mapInArrow(score_blocks, _SCORES)
+
     def _broadcast_filter(self) -> Broadcast:
         """All shards end to end, fetched a partition at a time. A shard without keys is one empty word."""
         sizes = np.ones(self.n_shards, np.int64)
@@ -167,35 +170,55 @@ class LanguageModel:
             whole.values[whole.bounds[shard] : whole.bounds[shard + 1]] = np.frombuffer(words, np.uint64)
         return self.shards.sparkSession.sparkContext.broadcast((whole.values, whole.bounds))
 
-    def _probe_in_shards(self, texts: DataFrame) -> DataFrame:
-        """The levels ``found`` for each document's n-grams. A shard in great demand is copied to several tasks."""
-        order, n_shards = self.smoothing.order, self.n_shards
+    def _score_by_shards(self, texts: DataFrame) -> DataFrame:
+        """Each block of texts sends every shard one parcel of its distinct keys, and gets a byte back for each.
+
+        Blocks and parcels are stored in one table, so that they still match after a task is retried.
+        """
+        smoothing, n_shards = self.smoothing, self.n_shards
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
-                tokens = _tokens(block)
-                for length in range(1, order + 1):
-                    keys = _ngram_keys(tokens, length).distinct()
-                    wanted = {"shard": range_of(keys.values, n_shards), "key": keys.values.view(np.int64)}
-                    yield pa.record_batch({"doc_id": block["doc_id"].take(keys.rows), **wanted})
+            for block in in_blocks(batches, COUNTING_BYTES):
+                keys = _distinct_keys(_tokens(block["text"]), smoothing.order)
+                parts = map(pa.table, (block, scatter(range_of(keys, n_shards), keys=keys)))
+                rows = pa.concat_tables(parts, promote_options="default")
+                yield from rows.append_column("block", pa.repeat(block["doc_id"][0], len(rows))).to_batches()
+
+        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = _tokens(block["text"].combine_chunks())
+            asked = _distinct_keys(tokens, smoothing.order)
+            levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.uint8)
+            doc_ids = block["doc_id"].combine_chunks()
+            return pa.table(_scores(doc_ids, tokens, smoothing, lambda keys: levels[np.searchsorted(asked, keys)]))
+
+        stored = store(texts.mapInArrow(ask, "doc_id long, text string, shard long, keys binary, block long"))
+        blocks = stored.where(F.isnull("shard")).select("block", "doc_id", "text")
+        answers = self._probe_in_shards(stored.where(F.isnotnull("shard")).select("block", "shard", "keys"))
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORES)
+
+    def _probe_in_shards(self, parcels: DataFrame) -> DataFrame:
+        """The ``levels`` of each parcel's keys, in their order.
+
+        A block asks for a key only once, so demand is even. If it is great, every shard is copied to several tasks.
+        """
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             words = np.frombuffer(shard["filter"][0].as_py() if shard.num_rows else bytes(8), np.uint64)
-            levels = probe_levels(Ragged(words, np.array([0, len(words)])), asked["key"].to_numpy().view(np.uint64))
-            return pa.table({"doc_id": asked["doc_id"], "key": asked["key"], "level": levels}).filter(levels > 0)
-
-        probes = store(texts.mapInArrow(ask, "doc_id long, shard long, key long"))
-        demand = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / VALUES_PER_SHARD).alias("copies")))
-        asked = probes.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id"), "copies"))
-        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-        copied = self.shards.join(demand, "shard").select("shard", "filter", every_copy)
+            levels = probe_levels(Ragged(words, np.array([0, len(words)])), gather(asked["keys"])).astype(np.uint8)
+            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)
+            per_parcel = pa.array([part.tobytes() for part in np.split(levels, ends)[:-1]], pa.binary())
+            return asked.select(["block", "shard"]).append_column("levels", per_parcel)
+
+        demand = parcels.groupBy("shard").agg((F.sum(F.length("keys")) / 8).alias("n_keys"))
+        n_copies = F.lit(demand.agg(F.ceil(F.max("n_keys") / VALUES_PER_SHARD)).first()[0] or 1).cast("long")
+        asked = parcels.withColumn("copy", F.pmod(F.xxhash64("block"), n_copies))
+        copied = self.shards.select("shard", "filter", F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("copy"))
         groups = asked.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        answers = groups.applyInArrow(answer, "doc_id long, key long, level long")
-        return answers.groupBy("doc_id").agg(F.collect_list(F.struct("key", "level")).alias("found"))
+        return groups.applyInArrow(answer, "block long, shard long, levels binary")
 
 
-def _tokens(block: pa.RecordBatch) -> Ragged:
-    return hashed_words(block["text"]).padded(_END, 1)
+def _tokens(texts: pa.Array) -> Ragged:
+    return hashed_words(texts).padded(_END, 1)
 
 
 def _ngram_keys(tokens: Ragged, length: int) -> Ragged:
@@ -204,10 +227,16 @@ def _ngram_keys(tokens: Ragged, length: int) -> Ragged:
     return Ragged(ngrams.values & ~_LENGTH_MASK | np.uint64(length), ngrams.bounds)
 
 
-def _probed_levels(whole_filter: Broadcast) -> _Levels:
-    return lambda keys: probe_levels(Ragged(*whole_filter.value), keys)
+def _all_keys(tokens: Ragged, order: int) -> np.ndarray:
+    return np.concatenate([_ngram_keys(tokens, length).values for length in range(1, order + 1)])
+
+
+def _distinct_keys(tokens: Ragged, order: int) -> np.ndarray:
+    """Sorted, and so in the order of their shards."""
+    keys = _all_keys(tokens, order)
+    return Ragged(keys, np.array([0, len(keys)])).distinct().values
 
 
-def _listed_levels(found: pa.ListArray) -> _Levels:
-    known, levels = (column.to_numpy() for column in found.flatten().sort(by="key").flatten())
-    return lambda keys: np.append(levels, 0)[find_sorted(known, keys.view(np.int64))]
+def _scores(doc_ids: pa.Array, tokens: Ragged, smoothing: Smoothing, levels_of: _Levels) -> pa.RecordBatch:
+    scores = smoothing.log_probabilities(tokens, levels_of)
+    return pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens.sizes, "score": scores})

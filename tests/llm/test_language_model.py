@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lateboard.llm import queries
+from lateboard.llm import language_model, queries
 from lateboard.llm.bloom_filter import TYPICAL_COUNTS, build_shard, probe_levels, quantise
 from lateboard.llm.language_model import LanguageModel
 from lateboard.llm.text import Ragged
@@ -80,6 +80,17 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, as_if_larg
     assert_same_rows(model.score(docs, broadcast_bytes=0), model.score(docs), tolerance=0)
 
 
+def test_many_blocks_and_copied_shards_give_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "COUNTING_BYTES", 500)
+    monkeypatch.setattr(language_model, "VALUES_PER_SHARD", 40)
+    docs = documents(spark, SCORED * 6)
+    assert_same_rows(model.score(docs, broadcast_bytes=0), model.score(docs), tolerance=0)
+
+
+def test_no_documents_ask_the_shards_nothing(spark, model):
+    assert model.score(documents(spark, []), broadcast_bytes=0).collect() == []
+
+
 @pytest.mark.parametrize("common_tokens", [1, 60, 1 << 22])
 def test_the_baseline_is_exact_however_many_counts_are_broadcast(spark, model, common_tokens):
     rows = by_id(model.baseline(documents(spark, SCORED), common_tokens))
