@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from lateboard.llm.centroids import MATRIX_CELLS, CentroidGraph, balanced_centroids, squared_distances
 from lateboard.llm.corpus import one_row_per_id
+from lateboard.operators.lookups import KEY_ROWS, join_lookup
 from lateboard.workspace import materialize, small_table, store
 
 # A list with more vectors or queries than this is compared in tiles, each in any task.
 TILE_ROWS = 4096
 
+# Equal vectors are recognised by 128 bits, so that they need not be shuffled to meet.
+_DIGEST = ["digest_0", "digest_1"]
 _FOUND = "query_id long, vec_id long, score double"
 _RANKED = "query_id long, rank int, vec_id long, score double"
 
@@ -75,7 +78,8 @@ class VectorIndex:
             assigned = CentroidGraph(*graph.value).assign(_rows(embeddings), replicas, boundary_ratio)
             return pa.array(assigned, pa.list_(pa.int32()))
 
-        return cls(store(usable.withColumn("lists", lists("embedding"))), graph, dimensions)
+        digest = {name: F.xxhash64(F.lit(half), "embedding") for half, name in enumerate(_DIGEST)}
+        return cls(store(usable.withColumns({"lists": lists("embedding"), **digest})), graph, dimensions)
 
     def search(
         self, queries: DataFrame, k: int = 10, reach: Reach | None = None, tile_rows: int = TILE_ROWS
@@ -89,8 +93,7 @@ class VectorIndex:
         if self.graph is None:
             return small_table(queries.sparkSession, [], _RANKED)
         # Of equal vectors, only so many can be among any query's nearest.
-        place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        entries = store(self.entries.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
+        entries = _first_copies(self.entries, k + 1)
         probes = store(self._with_lists(self._as_queries(queries), entries, k, reach or self.tune(k)))
 
         asked, listed = (rows.withColumn("list", F.explode("lists")) for rows in (probes, entries))
@@ -107,7 +110,7 @@ class VectorIndex:
 
         tile = ("list", "row", "column")
         met = tiled(asked, "row", "column").groupBy(*tile).cogroup(tiled(listed, "column", "row").groupBy(*tile))
-        return _ranked(met.applyInArrow(compare, _FOUND).repartition("query_id").distinct(), k)
+        return _ranked(met.applyInArrow(compare, _FOUND), k)
 
     def exact_search(self, queries: DataFrame, k: int = 10, max_queries: int = 10_000) -> DataFrame:
         """What :meth:`search` approximates, by brute force over all vectors, for up to ``max_queries`` queries."""
@@ -179,6 +182,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return keyed.where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
 
 
+def _first_copies(entries: DataFrame, count: int) -> DataFrame:
+    """Of each group of equal vectors, the ``count`` with the lowest ids. No task sends on more ids of one group."""
+    crowded = entries.groupBy(*_DIGEST).agg(F.count("*").alias(KEY_ROWS)).where(F.col(KEY_ROWS) > count)
+    place = F.row_number().over(Window.partitionBy(*_DIGEST).orderBy("vec_id")).alias("place")
+    last = entries.select(*_DIGEST, F.col("vec_id").alias("last_id"), place).where(F.col("place") == count)
+    marked = join_lookup(entries, store(crowded.join(last.drop("place"), _DIGEST)), _DIGEST, ids=["vec_id"])
+    return marked.where("last_id IS NULL OR vec_id <= last_id").drop("last_id")
+
+
 def _sample(vectors: DataFrame, size: int, n_vectors: int, seed: int) -> pa.Table:
     """At most ``size`` rows. They are thinned out first, so that each task offers few."""
     draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
@@ -220,5 +232,6 @@ def _nearest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    """A vector found in several lists shares one rank, so each task can cut its finds to ``k`` before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,6 +56,12 @@ def test_with_full_reach_tiles_copies_and_ties_change_nothing(spark, as_if_large
     assert sorted(index.exact_search(vectors).collect()) == expected
 
 
+def test_each_task_keeps_only_its_nearest_before_the_last_shuffle(spark, capsys):
+    vectors = table(spark, CLUSTERED[:40].tolist())
+    VectorIndex.build(vectors).search(vectors, k=3, reach=Reach(1, 1.0)).explain()
+    assert re.search(r"Exchange hashpartitioning\(query_id.*\n.*WindowGroupLimit.* 3, Partial", capsys.readouterr().out)
+
+
 def test_unusable_vectors_take_no_part_and_a_short_reach_still_fills_the_answer(spark):
     points = [[1.0, 0.0], [2.0, 0.0], [50.0, 1.0], [-0.0, 3e38]]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
