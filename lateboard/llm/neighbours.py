@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lateboard.llm.centroids import MATRIX_CELLS, CentroidGraph, balanced_centroids, squared_distances
 from lateboard.llm.corpus import one_row_per_id
+from lateboard.operators.columns import union_all
 from lateboard.operators.lookups import KEY_ROWS, join_lookup
 from lateboard.workspace import materialize, small_table, store
 
@@ -112,12 +113,12 @@ class VectorIndex:
         met = tiled(asked, "row", "column").groupBy(*tile).cogroup(tiled(listed, "column", "row").groupBy(*tile))
         return _ranked(met.applyInArrow(compare, _FOUND), k)
 
-    def exact_search(self, queries: DataFrame, k: int = 10, max_queries: int = 10_000) -> DataFrame:
-        """What :meth:`search` approximates, by brute force over all vectors, for up to ``max_queries`` queries."""
-        asking = self._as_queries(queries).limit(max_queries + 1).toArrow()
-        if asking.num_rows > max_queries:
-            raise ValueError(f"Brute force takes at most {max_queries} queries.")
-        return self._brute_force(asking, k)
+    def exact_search(self, queries: DataFrame, k: int = 10, block_queries: int = 10_000) -> DataFrame:
+        """What :meth:`search` approximates, by brute force: a pass over all vectors per ``block_queries`` or so."""
+        asking = store(self._as_queries(queries))
+        n_blocks = asking.count() // block_queries + 1
+        blocks = (asking.where(F.pmod(F.xxhash64("vec_id"), n_blocks) == block) for block in range(n_blocks))
+        return union_all([store(self._brute_force(block.toArrow(), k)) for block in blocks])
 
     def recall(self, queries: DataFrame, k: int = 10, reach: Reach | None = None) -> float:
         """The share of the true neighbours that :meth:`search` finds, or 1 if there are none."""
