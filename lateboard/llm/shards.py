@@ -6,10 +6,10 @@ A corpus has about as many n-grams as words, so a Spark row for each would outwe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lateboard.llm.text import COUNTING_BYTES, Ragged, in_blocks
@@ -39,28 +39,15 @@ def scatter(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     bounds = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-2))
     parcels = {}
     for name, values in columns.items():
-        packed = np.empty(8 * len(values), np.uint8)
-        for plane, places in zip(values[order].view(np.uint8).reshape(-1, 8).T, _plane_places(np.diff(bounds))):
-            packed[places] = plane
-        buffers = [None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(packed)]
-        parcels[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        octets = values[order].view(np.uint8).reshape(-1, 8)
+        parcels[name] = pa.array((octets[start:end].T.tobytes() for start, end in pairwise(bounds)), pa.binary())
     return pa.record_batch({"shard": shards[order[bounds[:-1]]], **parcels})
 
 
 def gather(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values in some parcels of :func:`scatter`, as unsigned numbers."""
-    packed = np.frombuffer(b"".join(parcels.to_pylist()), np.uint8)
-    planes = [packed[places] for places in _plane_places(pc.binary_length(parcels).to_numpy() // 8)]
-    return np.stack(planes, axis=1).view(np.uint64).ravel()
-
-
-def _plane_places(sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each of a value's eight bytes, where it lies in parcels of these sizes."""
-    within = Ragged.counting(sizes)
-    places, strides = within.values + np.repeat(8 * within.bounds[:-1], sizes), np.repeat(within.sizes, sizes)
-    for _ in range(8):
-        yield places
-        places = places + strides
+    planes = [np.frombuffer(parcel, np.uint8).reshape(8, -1) for parcel in parcels.to_pylist() or [b""]]
+    return np.stack(np.hstack(planes), axis=1).view(np.uint64).ravel()
 
 
 def count_hashes(

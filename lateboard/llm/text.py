@@ -18,6 +18,8 @@ from lateboard.llm.corpus import text_or_empty
 BLOCK_BYTES = 1 << 20
 # Steps that pre-aggregate for a shuffle take more, since repeats within a block are sent only once.
 COUNTING_BYTES = 4 << 20
+# Hashing words needs some twenty times their text in working arrays. For this much, those stay in the cache.
+_HASHING_BYTES = 128 << 10
 
 # The increment and multipliers of the SplitMix64 generator.
 ODD_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -28,9 +30,12 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one onto values that look random."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
 
 
 @dataclass(frozen=True)
@@ -94,13 +99,13 @@ class Ragged:
 
     def windows(self, width: int) -> Ragged:
         """A hash of each run of ``width`` hashes of one row."""
-        count = max(len(self.values) - width + 1, 0)
-        combined = np.zeros(count, np.uint64)
-        for place in range(width):
+        count, sizes = max(len(self.values) - width + 1, 0), self.sizes
+        combined, in_one_row = self.values[:count].copy(), np.ones(len(self.values), bool)
+        for place in range(1, width):
             combined *= ODD_STEP
             combined += self.values[place : place + count]
-        starts = self.window_starts(width)
-        return Ragged(scramble(combined[starts.values]), starts.bounds)
+            in_one_row[self.bounds[1:][sizes >= place] - place] = False
+        return Ragged.of_sizes(scramble(combined[in_one_row[:count]]), np.maximum(sizes - width + 1, 0))
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
@@ -130,10 +135,15 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def hashed_words(texts: pa.Array, fold_case: bool = True) -> Ragged:
     """A hash of each word of each text. Words are parted by :func:`is_space`; only A to Z are lower-cased."""
-    encoded = text_bytes(pc.ascii_lower(texts) if fold_case else texts)
-    edges = np.flatnonzero(np.diff(is_space(encoded.values), prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    return Ragged(hash_spans(encoded.values, starts, ends), np.searchsorted(starts, encoded.bounds))
+    hashes, sizes = [np.empty(0, np.uint64)], np.empty(len(texts), np.int64)
+    for first, count in _block_ranges(texts, _HASHING_BYTES):
+        few = texts.slice(first, count)
+        encoded = text_bytes(pc.ascii_lower(few) if fold_case else few)
+        edges = np.flatnonzero(np.diff(is_space(encoded.values), prepend=True))
+        starts, ends = edges[::2], edges[1::2]
+        hashes.append(hash_spans(encoded.values, starts, ends))
+        sizes[first : first + count] = np.diff(np.searchsorted(starts, encoded.bounds))
+    return Ragged.of_sizes(np.concatenate(hashes), sizes)
 
 
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:

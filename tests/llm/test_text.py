@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from lateboard.llm.corpus import one_row_per_id, with_amount_before
 from lateboard.llm.shards import gather, scatter
-from lateboard.llm.text import hashed_words, in_blocks
+from lateboard.llm.text import Ragged, hashed_words, in_blocks
 from lateboard.workspace import small_table
-from tests.llm.builders import words_of
+from tests.llm.builders import prose, words_of
 from tests.sessions import session_settings
 
 
@@ -21,6 +21,24 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(words, hashed.values))) == len(set(words)) == len(set(hashed.values))
 
 
+def test_a_text_has_the_same_hashes_alone_and_among_many():
+    texts = [prose(n_words, seed) for seed, n_words in enumerate([9_000, 0, 40_000, 3, 12_000, 12_000, 0])]
+    together, alone = hashed_words(pa.array(texts)), [hashed_words(pa.array([text])).values for text in texts]
+    assert together.sizes.tolist() == [len(hashes) for hashes in alone]
+    np.testing.assert_array_equal(together.values, np.concatenate(alone))
+    assert hashed_words(pa.array([], pa.string())).bounds.tolist() == [0]
+
+
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.integers(1, 3), max_size=8), max_size=6), st.integers(1, 5))
+def test_windows_stay_within_their_row_and_have_equal_hashes_exactly_if_they_are_equal(rows, width):
+    values = Ragged.of_sizes(np.array(sum(rows, []), np.uint64), np.array([len(row) for row in rows], np.int64))
+    hashed, expected = values.windows(width), [list(zip(*(row[step:] for step in range(width)))) for row in rows]
+    assert hashed.sizes.tolist() == [len(windows) for windows in expected]
+    windows = sum(expected, [])
+    assert len(set(zip(windows, hashed.values, strict=True))) == len(set(windows)) == len(set(hashed.values))
+
+
 @settings(max_examples=100)
 @given(st.lists(st.tuples(st.sampled_from([0, 3, 70_000]), st.integers(0, 2**64 - 1))))
 def test_parcels_return_each_shard_its_values(pairs):
