@@ -16,9 +16,10 @@ from lateboard.llm.text import ODD_STEP, Ragged, scramble
 _LOWEST_COUNTS = np.unique(np.append(0, np.ceil(1.5 ** np.arange(108))))
 TYPICAL_COUNTS = np.sqrt(_LOWEST_COUNTS[:-1] * (_LOWEST_COUNTS[1:] - 1))
 
-# An entry sets all its bits in one 64-bit word, so a probe is one read. These give about 1% false positives.
+# An entry sets five bits in one 64-bit word, so a probe is one read. This size gives about 1% false positives.
 _BITS_PER_ENTRY = 12
-_BITS_SET = 5
+# Six bits of a hash name one bit of the word. This has the bits that any twelve name.
+_TWO_BITS = np.bitwise_or.outer(*[np.uint64(1) << np.arange(64, dtype=np.uint64)] * 2).ravel()
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -46,7 +47,7 @@ def probe_levels(shards: Ragged, keys: np.ndarray) -> np.ndarray:
         keys = keys + ODD_STEP
         entries = scramble(keys)
         bits = _bits(entries)
-        found = shards.values[first_word[present] + range_of(entries, n_words[present])] & bits == bits
+        found = np.flatnonzero(shards.values[first_word[present] + range_of(entries, n_words[present])] & bits == bits)
         keys, present = keys[found], present[found]
         if not len(present):
             break
@@ -54,8 +55,34 @@ def probe_levels(shards: Ragged, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
+class LevelCache:
+    """Gives the answers of :func:`probe_levels`, and remembers those for frequent keys, which take the most probes.
+
+    Each key has one slot, which the key with the highest level so far holds.
+    """
+
+    def __init__(self, shards: Ragged, n_slots: int = 1 << 19) -> None:
+        self._shards, self._keys = shards, np.zeros(n_slots, np.uint64)
+        self._levels = np.full(n_slots, probe_levels(shards, self._keys[:1])[0], np.uint8)
+
+    def levels_of(self, keys: np.ndarray) -> np.ndarray:
+        slots = range_of(keys, len(self._keys))
+        levels, missed = self._levels[slots], np.flatnonzero(self._keys[slots] != keys)
+        new_keys, places = np.unique(keys[missed], return_inverse=True)
+        new_levels = probe_levels(self._shards, new_keys)
+        levels[missed] = new_levels[places]
+        self._remember(new_keys, new_levels)
+        return levels
+
+    def _remember(self, keys: np.ndarray, levels: np.ndarray) -> None:
+        slots = range_of(keys, len(self._keys))
+        higher = np.flatnonzero(levels > self._levels[slots])
+        self._keys[slots[higher]] = keys[higher]
+        # Several keys may have claimed one slot.
+        holders = higher[self._keys[slots[higher]] == keys[higher]]
+        self._levels[slots[holders]] = levels[holders]
+
+
 def _bits(entries: np.ndarray) -> np.ndarray:
-    bits = np.zeros_like(entries)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        bits |= np.uint64(1) << (entries >> shift & 63)
-    return bits
+    hashes = entries.view(np.int64)
+    return _TWO_BITS[hashes & 0xFFF] | _TWO_BITS[hashes >> 12 & 0xFFF] | np.uint64(1) << (entries >> 24 & 63)

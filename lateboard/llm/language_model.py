@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateboard.llm.bloom_filter import TYPICAL_COUNTS, build_shard, probe_levels
+from lateboard.llm.bloom_filter import TYPICAL_COUNTS, LevelCache, build_shard, probe_levels
 from lateboard.llm.corpus import keyed_texts
 from lateboard.llm.shards import VALUES_PER_SHARD, count_hashes, gather, range_of, scatter, shard_count
 from lateboard.llm.text import COUNTING_BYTES, Ragged, find_sorted, hashed_words, in_blocks
@@ -57,8 +56,7 @@ class Smoothing:
 
     def log_probabilities(self, tokens: Ragged, levels_of: _Levels) -> np.ndarray:
         def counts_of(length: int) -> np.ndarray:
-            keys, places = np.unique(_ngram_keys(tokens, length).values, return_inverse=True)
-            return TYPICAL_COUNTS[levels_of(keys)][places]
+            return TYPICAL_COUNTS[levels_of(_ngram_keys(tokens, length).values)]
 
         counts = counts_of(1)
         probabilities = (counts + 1) / self.add_one_total
@@ -154,7 +152,7 @@ class LanguageModel:
         whole_filter, smoothing = self._broadcast_filter(), self.smoothing
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            levels_of = partial(probe_levels, Ragged(*whole_filter.value))
+            levels_of = LevelCache(Ragged(*whole_filter.value)).levels_of
             for block in in_blocks(batches):
                 yield _scores(block["doc_id"], _tokens(block["text"]), smoothing, levels_of)
 

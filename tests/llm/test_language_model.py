@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lateboard.llm import language_model, queries
-from lateboard.llm.bloom_filter import TYPICAL_COUNTS, build_shard, probe_levels, quantise
+from lateboard.llm.bloom_filter import TYPICAL_COUNTS, LevelCache, build_shard, probe_levels, quantise
 from lateboard.llm.language_model import LanguageModel
 from lateboard.llm.text import Ragged
 from tests.comparison import assert_same_rows
@@ -68,6 +68,17 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     np.testing.assert_allclose(TYPICAL_COUNTS[quantise(counts)], counts, rtol=0.23)
 
 
+@pytest.mark.parametrize("n_slots", [1, 50, 1 << 16])
+def test_remembered_levels_are_those_of_the_filter_however_many_keys_share_a_slot(n_slots):
+    rng = np.random.default_rng(0)
+    keys = np.append(np.uint64(0), rng.integers(2**64, size=2_000, dtype=np.uint64))
+    words = build_shard(keys[:1_500], rng.zipf(1.5, 1_500))
+    shards = Ragged(words, np.array([0, len(words)]))
+    cache = LevelCache(shards, n_slots)
+    for asked in (keys[:1], *rng.choice(keys, (5, 3_000)), keys[:0], keys):
+        np.testing.assert_array_equal(cache.levels_of(asked), probe_levels(shards, asked))
+
+
 def test_scores_are_close_to_those_of_exact_counts_and_notice_word_order(spark, model):
     rows = by_id(model.score(documents(spark, SCORED)))
     for row, exact in zip(rows, exact_scores(TRAINING, SCORED, order=3), strict=True):
