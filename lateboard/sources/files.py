@@ -1,7 +1,10 @@
-"""Listing and marking paths on whichever file system Spark is configured for."""
+"""Listing, writing and marking paths on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,10 +24,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def create_file(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file a chunk at a time. Fails if there is one already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if there is one already."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    create_file(spark, path, ())
 
 
 def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:

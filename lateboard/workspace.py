@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lateboard.sources.files import remove_at_exit, remove_now
+from lateboard.sources.files import create_file, find_paths, remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -83,6 +83,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> str:
+    """Send every executor a file of bounded size, and return the name that ``SparkFiles.get`` finds it by.
+
+    Each Python worker loads its own copy of a broadcast variable, whereas all can map one file. The original
+    stays in the shared folder until the process ends, for executors that join later.
+    """
+    name = f"broadcast-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}"
+    create_file(spark, path, chunks)
+    remove_at_exit(spark, path)
+    # Listing adds the file system's scheme. Without one, Spark would look for a local file.
+    spark.sparkContext.addFile(*find_paths(spark, path))
+    return name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
