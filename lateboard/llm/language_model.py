@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,15 @@ from lateboard.llm.bloom_filter import TYPICAL_COUNTS, LevelCache, build_shard,
 from lateboard.llm.corpus import keyed_texts
 from lateboard.llm.shards import VALUES_PER_SHARD, count_hashes, gather, range_of, scatter, shard_count
 from lateboard.llm.text import COUNTING_BYTES, Ragged, find_sorted, hashed_words, in_blocks
-from lateboard.workspace import store
+from lateboard.workspace import broadcast_file, store
 
-# The largest filter that every task gets a copy of.
+# The largest filter that every executor gets a copy of.
 BROADCAST_BYTES = 256 << 20
 # The most exact token counts that are broadcast.
 COMMON_TOKENS = 1 << 22
 
 _START, _END = 1, 2
+_EMPTY_SHARD = bytes(8)
 # A key's lowest bits hold the length of its n-gram.
 _LENGTH_MASK = np.uint64(7)
 _BYTES_PER_WORD = 6
@@ -149,24 +151,24 @@ class LanguageModel:
         return parts.groupBy("doc_id").agg(F.sum("n_known").alias("n_known"), base_score.alias("base_score"))
 
     def _score_in_place(self, texts: DataFrame) -> DataFrame:
-        whole_filter, smoothing = self._broadcast_filter(), self.smoothing
+        (file_name, sizes), smoothing = self._broadcast_filter, self.smoothing
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            levels_of = LevelCache(Ragged(*whole_filter.value)).levels_of
+            words = np.asarray(np.memmap(SparkFiles.get(file_name), np.uint64, mode="r"))
+            levels_of = LevelCache(Ragged.of_sizes(words, sizes)).levels_of
             for block in in_blocks(batches):
                 yield _scores(block["doc_id"], _tokens(block["text"]), smoothing, levels_of)
 
         return texts.mapInArrow(score_blocks, _SCORES)
 
-    def _broadcast_filter(self) -> Broadcast:
-        """All shards end to end, fetched a partition at a time. A shard without keys is one empty word."""
-        sizes = np.ones(self.n_shards, np.int64)
-        for shard, n_bytes in self.shards.select("shard", F.length("filter")).collect():
-            sizes[shard] = n_bytes // 8
-        whole = Ragged.of_sizes(np.zeros(sizes.sum(), np.uint64), sizes)
-        for shard, words in self.shards.select("shard", "filter").toLocalIterator():
-            whole.values[whole.bounds[shard] : whole.bounds[shard + 1]] = np.frombuffer(words, np.uint64)
-        return self.shards.sparkSession.sparkContext.broadcast((whole.values, whole.bounds))
+    @cached_property
+    def _broadcast_filter(self) -> tuple[str, np.ndarray]:
+        """The name of a file of all shards end to end, which an executor's workers share, and their sizes in words."""
+        every_shard, n_bytes = range(self.n_shards), dict(self.shards.select("shard", F.length("filter")).collect())
+        filled = self.shards.orderBy("shard").select("filter").toLocalIterator()
+        chunks = (next(filled)["filter"] if shard in n_bytes else _EMPTY_SHARD for shard in every_shard)
+        sizes = np.array([n_bytes.get(shard, len(_EMPTY_SHARD)) // 8 for shard in every_shard])
+        return broadcast_file(self.shards.sparkSession, chunks), sizes
 
     def _score_by_shards(self, texts: DataFrame) -> DataFrame:
         """Each block of texts sends every shard one parcel of its distinct keys, and gets a byte back for each.
@@ -201,7 +203,7 @@ class LanguageModel:
         """
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            words = np.frombuffer(shard["filter"][0].as_py() if shard.num_rows else bytes(8), np.uint64)
+            words = np.frombuffer(shard["filter"][0].as_py() if shard.num_rows else _EMPTY_SHARD, np.uint64)
             levels = probe_levels(Ragged(words, np.array([0, len(words)])), gather(asked["keys"])).astype(np.uint8)
             ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // 8)
             per_parcel = pa.array([part.tobytes() for part in np.split(levels, ends)[:-1]], pa.binary())
