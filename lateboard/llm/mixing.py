@@ -4,31 +4,34 @@ Each source is a lane of equal blocks. With weight ``w``, its block ``k`` is rel
 ``floor(k / w)`` and is due before slot ``ceil((k + 1) / w)``. Every slot goes to the released block with the
 earliest deadline, so after any ``t`` slots each lane has had within one block of ``w * t``.
 
-Weights are whole quotas of a period, after which the schedule repeats. One period is therefore enough to
-give any block its slot, and documents never queue behind each other.
+Lanes and blocks are rows of tables, so there may be any number of either. The slots are those of a scheduler
+that fills one after another, but are found for all spans of time at once (after Dekel and Sahni, 1983).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lateboard.llm.corpus import let, one_row_per_id, with_amount_before
+from lateboard.llm.corpus import one_row_per_id, with_amount_before
 from lateboard.workspace import materialize, store
 
-# Shares are rounded down to this many parts, and a period has about as many slots.
-RESOLUTION = 10_000
-# Derived weights name only the sources with this share, of which there can be no more than a thousand.
-_NAMED_SHARE = 0.001
+BLOCK_CHARS = 8192
+# A lane's last block takes a whole slot however empty it is, which distorts the mix unless lanes have several.
+_BLOCKS_PER_LANE = 8
+# Weights become whole quotas, of which the largest has this many digits.
+_QUOTA_DIGITS = 13
+# One task schedules spans of up to two to the power of this many slots.
+_TASK_LEVELS = 14
 
 
 @dataclass(frozen=True)
 class TargetWeights:
-    """Relative weights of ``named`` sources, with None for the null source, and of all ``others`` together."""
+    """Relative weights of ``named`` sources, with None for the null source. The ``others`` share theirs by size."""
 
     named: Mapping[str | None, float]
     others: float = 0.0
@@ -37,50 +40,55 @@ class TargetWeights:
         if not all(0 <= weight < math.inf for weight in (*self.named.values(), self.others)):
             raise ValueError("Weights must be finite and not negative.")
 
-    def lane(self, source: Column) -> Column:
-        """Named sources have lanes in their given order, and the others share the last."""
-        lanes = {name: lane for lane, name in enumerate(self.named)}
-        pairs = (F.lit(value) for name, lane in lanes.items() if name is not None for value in (name, lane))
+    def rank(self, source: Column) -> Column:
+        """Named sources rank in their given order, and the others share the last rank."""
+        ranks = {name: rank for rank, name in enumerate(self.named)}
+        pairs = (F.lit(value) for name, rank in ranks.items() if name is not None for value in (name, rank))
         by_name = F.try_element_at(F.create_map(*pairs).cast("map<string, int>"), source)
-        return F.coalesce(by_name, F.when(source.isNull(), F.lit(lanes.get(None))), F.lit(len(lanes)))
+        return F.coalesce(by_name, F.when(source.isNull(), F.lit(ranks.get(None))), F.lit(len(ranks)))
 
 
 def mix_sources(
-    docs: DataFrame, weights: TargetWeights | None = None, block_chars: int = 8192, seed: int = 0
+    docs: DataFrame, weights: TargetWeights | None = None, block_chars: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Give each document its place in a stream whose sources keep to their weights from start to end.
 
     A lane's documents are shuffled by ``seed`` and laid end to end; each belongs to the block that holds its
-    first character. The mixture ends at the first slot whose named source has run out, so nothing is
-    repeated. If the lane of other sources runs out sooner, its slots stay empty. By default, sources up to
-    the mean size count in full, and larger ones by the square root of their excess factor.
+    first character. The mixture ends at the first slot whose source has run out, so nothing is repeated.
+    By default, sources up to the mean size count in full, and larger ones by the square root of their excess
+    factor. A block defaults to ``BLOCK_CHARS``, or to an eighth of the mean size so counted if that is less.
 
-    Returns one row per document: ``doc_id``, ``source``, its ``size`` in characters, its lane's rounded
+    Returns one row per document: ``doc_id``, ``source``, its ``size`` in characters, its source's
     ``target_weight``, its ``lane_offset``, and its ``block`` with ``release``, ``deadline`` and ``slot``.
     The stream is the ``selected`` rows in the order of ``slot`` and ``lane_offset``.
 
-    A null source is a source like any other, and a null or empty text has size 1. Equal deadlines go to the
-    earlier lane. Weights of absent sources are shared out among the rest; a source without weight has no
-    slots and is not selected. Other columns are ignored, and an empty table gives an empty result. Null and
-    repeated ids are treated by :func:`~lateboard.llm.corpus.one_row_per_id`.
+    A null source is a source like any other, and a null or empty text has size 1. Equal deadlines go to named
+    sources in their order, and then by name. Weights of absent sources are shared out among the rest; a source
+    without weight has no slots and is not selected. Other columns are ignored, and an empty table gives an empty
+    result. Null and repeated ids are treated by :func:`~lateboard.llm.corpus.one_row_per_id`.
     """
-    if block_chars < 1:
+    if block_chars is not None and block_chars < 1:
         raise ValueError("A block needs at least one character.")
-    size = F.greatest(F.length("text"), F.lit(1)).cast("long")
-    sized = store(one_row_per_id(docs).select("doc_id", F.col("source").cast("string"), size.alias("size")))
-    weights = weights or _flattened_weights(sized)
-    laned = sized.withColumn("lane", weights.lane(F.col("source")))
-    totals = materialize(laned.groupBy("lane").agg(F.sum("size").alias("size")))
-    schedule = _Schedule.of(docs.sparkSession, _quotas(weights, {row.lane for row in totals.collect()}))
-
-    first_missing = totals.selectExpr("lane", f"(size - 1) div {block_chars} + 1 AS block")
-    end = schedule.place(first_missing.where(F.col("lane") < len(weights.named))).agg(F.min("slot")).first()[0]
-    in_time = F.lit(True) if end is None else F.col("slot") < end
+    source, size = F.col("source"), F.greatest(F.length("text"), F.lit(1)).cast("long")
+    sized = store(one_row_per_id(docs).select("doc_id", source.cast("string"), size.alias("size")))
+    rank = weights.rank(source) if weights else F.lit(0)
+    lane = F.struct(rank.alias("rank"), source.isNull().alias("is_null"), F.ifnull(source, F.lit("")).alias("name"))
+    laned = sized.withColumn("lane", lane)
+
+    lanes = materialize(laned.groupBy("lane").agg(F.sum("size").alias("size")))
+    flattened = _flattened_size(lanes)
+    if block_chars is None:
+        block_chars = min(BLOCK_CHARS, math.ceil((lanes.agg(F.avg(flattened)).first()[0] or 1) / _BLOCKS_PER_LANE))
+    lanes = _with_quotas(lanes, _given_weight(lanes, weights) if weights else flattened)
+    blocks = _schedule(lanes.withColumn("n_blocks", F.expr(f"(size - 1) div {block_chars} + 1")))
+    end = blocks.where("missing").agg(F.min("slot")).first()[0] or 0
 
     queued = with_amount_before(laned, "lane_offset", F.col("size"), "lane", ["doc_id"], seed)
-    placed = schedule.place(queued.withColumn("block", F.expr(f"lane_offset div {block_chars}")))
+    queued = queued.withColumn("block", F.expr(f"lane_offset div {block_chars}"))
+    placed = queued.join(blocks, ["lane", "block"], "left")
     columns = ("doc_id", "source", "size", "target_weight", "lane_offset", "block", "release", "deadline", "slot")
-    return placed.select(*columns, (F.isnotnull("slot") & in_time).alias("selected"))
+    selected = F.isnotnull("slot") & (F.col("slot") < end)
+    return placed.select(*columns, selected.alias("selected")).fillna({"target_weight": 0.0})
 
 
 def mixed_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
@@ -90,74 +98,88 @@ def mixed_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     return rows.join(places, "doc_id").orderBy("slot", "lane_offset").select("row.*")
 
 
-def _flattened_weights(sized: DataFrame) -> TargetWeights:
-    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("size")))
-    mean = sources.agg(F.avg("size")).first()[0] or 0.0
-    weight = F.least("size", F.ceil(F.sqrt(F.col("size") * mean)))
-    total = sources.agg(F.sum(weight)).first()[0] or 0
-    heavy = sources.where(weight >= total * _NAMED_SHARE).select("source", weight).collect()
-    named = dict(sorted(heavy, key=lambda row: (row.source is None, row.source)))
-    return TargetWeights(named, others=total - sum(named.values()))
+def _flattened_size(lanes: DataFrame) -> Column:
+    total, n_lanes = lanes.agg(F.sum("size"), F.count("*")).first()
+    return F.least("size", F.ceil(F.sqrt(F.col("size") * (total / n_lanes if n_lanes else 0.0))))
 
 
-def _quotas(weights: TargetWeights, filled_lanes: set[int]) -> list[int]:
-    """Each lane's slots in a period: at least one if it has weight and documents, and otherwise none."""
-    wanted = [weight * (lane in filled_lanes) for lane, weight in enumerate((*weights.named.values(), weights.others))]
-    total = sum(wanted)
-    quotas = [max(1, math.floor(round(RESOLUTION * weight / total, 6))) if weight else 0 for weight in wanted]
-    divisor = math.gcd(*quotas) or 1
-    return [quota // divisor for quota in quotas]
+def _given_weight(lanes: DataFrame, weights: TargetWeights) -> Column:
+    rank = F.col("lane.rank")
+    others_size = lanes.where(rank == len(weights.named)).agg(F.sum("size")).first()[0] or 1
+    named = F.lit([float(weight) for weight in weights.named.values()]).cast("array<double>")
+    return F.coalesce(F.get(named, rank), F.col("size") / others_size * float(weights.others))
 
 
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", block * period, quota)
+def _with_quotas(lanes: DataFrame, weight: Column) -> DataFrame:
+    """The lanes that have weight, each with a whole ``quota`` in proportion to it."""
+    largest = lanes.agg(F.max(weight)).first()[0] or 1
+    scale = 10.0 ** (_QUOTA_DIGITS - 1 - math.floor(math.log10(largest)))
+    return lanes.where(weight > 0).withColumn("quota", F.greatest(weight * scale, F.lit(1)).cast("decimal(18, 0)"))
 
 
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + quota - 1, quota)
+def _schedule(lanes: DataFrame) -> DataFrame:
+    """A row with the ``slot`` of each block, and of the first block that each lane is ``missing``."""
+    total, n_blocks, n_periods = lanes.selectExpr(
+        "ifnull(sum(quota), 1)", "ifnull(sum(n_blocks + 1), 0)", "ifnull(max((n_blocks + 1) / double(quota)), 0)"
+    ).first()
+    if n_periods * int(total) >= 2**62:
+        raise ValueError("A weight is too small for its source's slots to be numbered.")
 
+    step = 1 << _TASK_LEVELS
+    runs = lanes.withColumn("first", F.expr(f"explode(sequence(0, n_blocks, {step}))")).repartition("lane", "first")
+    blocks = runs.withColumn("block", F.expr(f"explode(sequence(first, least(first + {step - 1}, n_blocks)))"))
+    timed = blocks.selectExpr(
+        "lane",
+        "block",
+        "block = n_blocks AS missing",
+        f"double(quota) / {total}D AS target_weight",
+        f"block * {total}BD div quota AS release",
+        f"((block + 1) * {total}BD + quota - 1) div quota AS deadline",
+    )
+    return _earliest_deadline_first(timed, n_blocks.bit_length())
 
-@dataclass(frozen=True)
-class _Schedule:
-    """One period, with a row for each slot: whose ``turn`` it is, counted per lane, and that lane's ``quota``."""
-
-    turns: DataFrame
-    quotas: Column
-    period: int
-
-    @classmethod
-    def of(cls, spark: SparkSession, lane_quotas: Sequence[int]) -> _Schedule:
-        quotas, period = F.lit(list(lane_quotas)), sum(lane_quotas)
-
-        def fill_slot(state: Column, slot: Column) -> Column:
-            def claim(served: Column, lane: Column) -> Column:
-                quota = F.nullif(quotas[lane], F.lit(0))
-                urgency = F.struct(_deadline(served, quota, period).alias("deadline"), lane.alias("lane"))
-                return F.when(_release(served, quota, period) <= slot, urgency)
-
-            def serve(winner: Column) -> Column:
-                served = F.transform(state.served, lambda count, lane: count + (lane == winner).cast("long"))
-                return F.struct(served.alias("served"), F.concat(state.lanes, F.array(winner)).alias("lanes"))
-
-            return let(F.array_min(F.transform(state.served, claim)).lane, serve)
-
-        nothing_served = F.array_repeat(F.lit(0).cast("long"), len(lane_quotas))
-        start = F.struct(nothing_served.alias("served"), F.array().cast("array<int>").alias("lanes"))
-        slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-        lanes = F.aggregate(slots, start, fill_slot).lanes
-        filled = spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("slot_in_period", "lane"))
-        turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot_in_period")) - 1
-        return cls(materialize(filled.withColumn("turn", turn)), quotas, period)
-
-    def place(self, blocks: DataFrame) -> DataFrame:
-        """Add ``target_weight``, ``release``, ``deadline`` and ``slot`` to rows with a ``lane`` and a ``block``."""
-        block, quota = F.col("block"), F.nullif(self.quotas[F.col("lane")], F.lit(0))
-        joined = blocks.withColumn("turn", block % quota).join(F.broadcast(self.turns), ["lane", "turn"], "left")
-        return joined.withColumns(
-            {
-                "target_weight": F.coalesce(F.try_divide(quota, F.lit(self.period)), F.lit(0.0)),
-                "release": _release(block, quota, self.period),
-                "deadline": _deadline(block, quota, self.period),
-                "slot": F.call_function("div", block, quota) * self.period + F.col("slot_in_period"),
-            }
-        )
+
+def _earliest_deadline_first(blocks: DataFrame, n_levels: int) -> DataFrame:
+    """Add the ``slot`` of each of fewer than ``2 ** n_levels`` blocks.
+
+    Time is cut into spans of ``2 ** level`` slots. A block starts at its release, and a span with more blocks
+    than slots defers the least urgent to its end. Doing so for second halves, from short to long, leaves room
+    in every span for all that start after its first slot. Doing so for first halves, from long to short, then
+    decides in which half each block is served, down to the single slot.
+    """
+    short, long = range(min(n_levels, _TASK_LEVELS)), range(_TASK_LEVELS, n_levels)
+    blocks = _defer_within_tasks(blocks.withColumn("slot", F.col("release")), short, half=1)
+    for level in long:
+        blocks = _defer_across_tasks(blocks, level, half=1)
+    for level in reversed(long):
+        blocks = _defer_across_tasks(blocks, level, half=0)
+    return _defer_within_tasks(blocks, reversed(short), half=0)
+
+
+def _defer_within_tasks(blocks: DataFrame, levels: Iterable[int], half: int) -> DataFrame:
+    """Short spans lie within one stretch of time, so all their levels share a shuffle."""
+    blocks = blocks.withColumn("stretch", F.shiftright("slot", _TASK_LEVELS)).repartition("stretch")
+    for level in levels:
+        place = _urgency("stretch", F.shiftright("slot", level))
+        blocks = blocks.withColumn("place", place).withColumn("slot", _deferred(F.col("place"), level, half))
+    return materialize(blocks.drop("stretch", "place"))
+
+
+def _defer_across_tasks(blocks: DataFrame, level: int, half: int) -> DataFrame:
+    """Blocks due within their span stay in it and are only counted. That leaves one per lane and span to rank."""
+    spanned = blocks.withColumn("span", F.shiftright("slot", level))
+    can_wait = F.col("deadline") > F.shiftleft(F.col("span") + 1, level)
+    due = spanned.where(~can_wait)
+    waiting = spanned.where(can_wait).join(due.groupBy("span").count(), "span", "left")
+    ranked = waiting.withColumn("place", F.ifnull("count", F.lit(0)) + _urgency("span"))
+    deferred = ranked.withColumn("slot", _deferred(F.col("place"), level, half))
+    return materialize(due.select(blocks.columns).union(deferred.select(blocks.columns)).repartition("lane", "block"))
+
+
+def _urgency(*span: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy(*span).orderBy("deadline", "lane"))
+
+
+def _deferred(place: Column, level: int, half: int) -> Column:
+    span = F.shiftright("slot", level)
+    return F.when((span % 2 == half) & (place > 1 << level), F.shiftleft(span + 1, level)).otherwise(F.col("slot"))

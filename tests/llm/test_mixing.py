@@ -50,6 +50,36 @@ def test_by_default_a_dominant_source_is_cut_and_a_tiny_one_ends_nothing(spark):
     assert selected[["a", "b", "c"]].min() >= 296
 
 
+def test_a_hot_source_is_cut_beside_thousands_of_small_ones(spark):
+    sources = ["hot"] * 1500 + [f"site {at}" for at in range(3000)]
+    mixture = mix_sources(documents(spark, ["text" * 26] * len(sources), sources=sources)).toPandas()
+    stream = mixture[mixture.selected].sort_values(["slot", "lane_offset"])
+    target = math.sqrt(1500 * len(sources) / 3001)
+    # The last of a small source's eight blocks is partly empty, and the hot source is served for all of it.
+    assert target <= (stream.source == "hot").sum() <= target * 9 / 8
+    assert (stream.source != "hot").sum() == 3000
+    assert mixture.groupby("source").target_weight.first().sum() == pytest.approx(1)
+    assert_fair(mixture)
+
+
+def test_unnamed_sources_have_lanes_of_their_own_and_end_the_mixture(spark):
+    n_blocks = {"hot": 400, "a": 30, "b": 15, "c": 4, "d": 1}
+    sources = [source for source, count in n_blocks.items() for _ in range(count)]
+    docs = documents(spark, ["four"] * len(sources), sources=sources)
+    mixture = mix_sources(docs, TargetWeights({"hot": 0.5}, others=0.5), block_chars=4).toPandas()
+    order = mixture[mixture.selected].sort_values("slot").source.tolist()
+    assert order == earliest_deadline_first({**n_blocks, "hot": 50}, n_blocks)
+
+
+def test_a_schedule_that_spans_several_tasks_is_that_of_a_slot_by_slot_scheduler(spark):
+    n_blocks = {f"site {at}": 30_011 // at**4 + 1 for at in range(1, 14)}
+    sources = [source for source, count in n_blocks.items() for _ in range(count)]
+    docs = documents(spark, ["four"] * len(sources), sources=sources)
+    mixture = mix_sources(docs, TargetWeights(n_blocks), block_chars=4).toPandas()
+    assert_fair(mixture)
+    assert mixture[mixture.selected].sort_values("slot").source.tolist() == earliest_deadline_first(n_blocks, n_blocks)
+
+
 @pytest.mark.parametrize("named, n_selected", [({"a": 0.5}, 2), ({"a": 0}, 0)])
 def test_sources_without_weight_get_no_slot(spark, named, n_selected):
     rows = mix_sources(documents(spark, [None, "", "x"], sources="aab"), TargetWeights(named)).collect()
