@@ -18,10 +18,9 @@ from lateboard.llm.corpus import MAX_LANGUAGES, language_totals, text_or_empty
 from lateboard.llm.shards import count_hashes, shard_count
 from lateboard.llm.text import Ragged, find_sorted, hashed_words, in_blocks, measure_texts, text_bytes
 from lateboard.llm.text_measures import CharacterClass, class_histograms, repeated_lines, repeated_words
+from lateboard.workspace import store
 
 COMMON_WORDS = 24
-# To be common, a word must also be in this share of its language's documents.
-_COMMON_SHARE = 0.5
 _BYTES_PER_DISTINCT_WORD = 10
 
 _VERDICT = (
@@ -41,6 +40,12 @@ class QualityLimits:
     word_distance: float = 0.2
     word_allowance: float = 6.0
 
+    def classes_too_far(self, distances: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return distances**2 > self.class_distance**2 + self.class_allowance / np.maximum(n_words, 1)
+
+    def words_too_far(self, distances: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return distances**2 > self.word_distance**2 + self.word_allowance / np.maximum(n_words, 1)
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -52,19 +57,22 @@ class LanguageReference:
     word_counts: np.ndarray
 
 
-def fit_references(docs: DataFrame, min_words: int = 50, min_documents: int = 5) -> list[LanguageReference]:
+def fit_references(
+    docs: DataFrame, min_words: int = 50, min_documents: int = 5, limits: QualityLimits = QualityLimits()
+) -> list[LanguageReference]:
     """Learn a reference for each ``lang`` from all its documents, with ``und`` for a null language.
 
     The corpus may hold junk: common words are those in the most documents, and class shares are medians.
-    A language gets no reference if fewer than ``min_documents`` of its texts have ``min_words``.
+    The words are counted in the texts whose characters are within ``limits`` of those medians, or in all if
+    none are. A language gets no reference if fewer than ``min_documents`` of its texts have ``min_words``.
     """
     texts = docs.select(F.expr("coalesce(string(lang), 'und') AS lang"), text_or_empty().alias("text"))
-    totals = language_totals(texts, F.count("*").alias("n_documents"), F.sum(F.octet_length("text")).alias("n_bytes"))
+    totals = language_totals(texts, F.sum(F.octet_length("text")).alias("n_bytes"))
     if not totals:
         return []
     numbered = texts.withColumn("lang", F.array_position(F.lit([row.lang for row in totals]), F.col("lang")) - 1)
     n_shards = shard_count(sum(row.n_bytes for row in totals) // _BYTES_PER_DISTINCT_WORD)
-    words = _common_words(numbered, np.array([row.n_documents for row in totals]), n_shards)
+    words = _common_words(numbered, len(totals), n_shards)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -75,17 +83,14 @@ def fit_references(docs: DataFrame, min_words: int = 50, min_documents: int = 5)
                 profiles = pa.record_batch({"lang": own["lang"], "classes": list(classes), "words": list(counts)})
                 yield profiles.filter(counts.sum(axis=1) >= min_words)
 
+    profiles = store(numbered.mapInArrow(profile, "lang long, classes array<double>, words array<long>"))
     # The rounded shares have few distinct values, which bounds the state of their exact medians.
-    typical = numbered.mapInArrow(profile, "lang long, classes array<double>, words array<long>").groupBy("lang").agg(
-        F.count("*"),
-        F.array(*(F.median(F.col("classes")[at]) for at in range(len(CharacterClass)))),
-        F.array_compact(F.array(*(F.sum(F.get("words", at)) for at in range(COMMON_WORDS + 1)))),
+    medians = profiles.groupBy("lang").agg(
+        F.count("*"), F.array(*(F.median(F.col("classes")[at]) for at in range(len(CharacterClass))))
     )
-    return [
-        LanguageReference(totals[lang].lang, np.array(class_shares), words[lang], np.array(word_counts))
-        for lang, n_documents, class_shares, word_counts in sorted(typical.collect())
-        if n_documents >= min_documents
-    ]
+    shares = {lang: np.array(median) for lang, count, median in medians.collect() if count >= min_documents}
+    counts = _typical_word_counts(profiles, shares, limits)
+    return [LanguageReference(totals[lang].lang, shares[lang], words[lang], counts[lang]) for lang in sorted(shares)]
 
 
 def quality_verdict(
@@ -101,7 +106,8 @@ def quality_verdict(
 
     Each row is judged alone, so null and repeated ids and other columns make no difference, and neither
     does a wrong language label. A null text is empty. Of equally close references the first counts. Without
-    any, the distances are null and only length and repetition decide.
+    any, the distances are null and only length and repetition decide. A reference whose words are too few or
+    too rare to tell prose from gibberish is only chosen for texts whose characters fit no better-founded one.
     """
 
     def judge(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
@@ -169,11 +175,40 @@ def _compare(
         distances[0, at] = jensen_shannon(classes, reference.class_shares)
         distances[1, at] = jensen_shannon(counts, reference.word_counts)
 
-    closest = (distances**2).sum(axis=0).argmin(axis=0)
-    distances, n_words = distances[:, closest, np.arange(n_texts)], np.maximum(words.sizes, 1)
-    class_limit = limits.class_distance**2 + limits.class_allowance / n_words
-    word_limit = limits.word_distance**2 + limits.word_allowance / n_words
-    return [references[at].lang for at in closest], distances, distances**2 > [class_limit, word_limit]
+    too_far = np.array(
+        [limits.classes_too_far(distances[0], words.sizes), limits.words_too_far(distances[1], words.sizes)]
+    )
+    is_weak = np.array([_is_weak(reference, limits) for reference in references])
+    passed_over = np.outer(is_weak, ~too_far[0, ~is_weak].all(axis=0))
+    closest = np.where(passed_over, np.inf, (distances**2).sum(axis=0)).argmin(axis=0)
+    each = np.arange(n_texts)
+    return [references[at].lang for at in closest], distances[:, closest, each], too_far[:, closest, each]
+
+
+def _is_weak(reference: LanguageReference, limits: QualityLimits) -> bool:
+    """Whether it is short of common words, or a text of any length could do without them all."""
+    only_others = np.eye(len(reference.word_counts))[-1]
+    distance = jensen_shannon(only_others, reference.word_counts)
+    return len(reference.words) < COMMON_WORDS or distance <= limits.word_distance
+
+
+def _typical_word_counts(
+    profiles: DataFrame, class_shares: dict[int, np.ndarray], limits: QualityLimits
+) -> dict[int, np.ndarray]:
+    """Each language's word counts without texts of odd characters, in which a symbol may outnumber all words."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in class_shares.keys() & batch["lang"].unique().to_pylist():
+                own = batch.filter(batch["lang"].to_numpy() == lang)
+                classes, words = (own[name].flatten().to_numpy().reshape(len(own), -1) for name in ("classes", "words"))
+                is_odd = limits.classes_too_far(jensen_shannon(classes, class_shares[lang]), words.sum(axis=1))
+                yield pa.record_batch({"lang": own["lang"], "is_odd": is_odd, "words": own["words"]})
+
+    marked = profiles.mapInArrow(mark, "lang long, is_odd boolean, words array<long>")
+    counts = F.array_compact(F.array(*(F.sum(F.get("words", at)) for at in range(COMMON_WORDS + 1))))
+    summed = marked.groupBy("lang", "is_odd").agg(counts.alias("counts"))
+    return {lang: np.array(own) for lang, own in summed.groupBy("lang").agg(F.min_by("counts", "is_odd")).collect()}
 
 
 def _word_keys(texts: pa.Array) -> Ragged:
@@ -182,7 +217,7 @@ def _word_keys(texts: pa.Array) -> Ragged:
     return Ragged(words.values * np.uint64(MAX_LANGUAGES), words.bounds)
 
 
-def _common_words(numbered: DataFrame, n_documents: np.ndarray, n_shards: int) -> list[np.ndarray]:
+def _common_words(numbered: DataFrame, n_langs: int, n_shards: int) -> list[np.ndarray]:
     """The sorted keys of each language's common words, from an exact count of every word's documents."""
 
     def words_once(block: pa.RecordBatch) -> np.ndarray:
@@ -192,10 +227,13 @@ def _common_words(numbered: DataFrame, n_documents: np.ndarray, n_shards: int) -
     def widespread(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         langs = (keys % MAX_LANGUAGES).view(np.int64)
         counted = pa.record_batch({"lang": langs, "word": keys.view(np.int64) - langs, "n_documents": counts})
-        return counted.filter(counts >= _COMMON_SHARE * n_documents[langs])
+        # A word's whole count is in one shard, so the shards' leaders include those of the corpus.
+        order = np.lexsort((keys.view(np.int64), -counts, langs))
+        places = np.arange(len(order)) - np.searchsorted(langs[order], langs[order])
+        return counted.take(order[places < COMMON_WORDS])
 
     counted = count_hashes(numbered, words_once, n_shards, widespread, "lang long, word long, n_documents long")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n_documents"), "word"))
     common = counted.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).toArrow()
     langs, keys = common["lang"].to_numpy(), common["word"].to_numpy().view(np.uint64)
-    return [np.sort(keys[langs == lang]) for lang in range(len(n_documents))]
+    return [np.sort(keys[langs == lang]) for lang in range(n_langs)]
