@@ -27,20 +27,19 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, size_classes:
     They are keyed by ``doc_id`` and ``start``, and a ``length`` outside 1 to ``window`` is an error. Their
     other columns pass through, unless they have one of the two new names. No pieces give no sequences.
 
-    Lengths are rounded up to one of ``size_classes`` sizes, and only the histogram of sizes is collected.
-    :func:`~lateboard.llm.packing_plan.plan_combinations` turns it into a plan of a few rows per size, whatever
-    the number of pieces. Pieces of one size take the plan's seats in a random order that ``seed`` fixes.
+    Only the histogram of lengths is collected. With ``depth`` and ``size_classes`` to bound its search,
+    :func:`~lateboard.llm.packing_plan.plan_combinations` turns it into a plan of a few rows per length, whatever
+    the number of pieces. Pieces of one length take the plan's seats in a random order that ``seed`` fixes.
     Sequence ids and offsets both count from 0 without gaps.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
-    capacity = min(size_classes, window)
-    size = F.when(F.col("length").between(1, window), F.expr(f"(length * {capacity} - 1) div {window} + 1"))
+    size = F.when(F.col("length").between(1, window), F.col("length").cast("long"))
     sized = pieces.select(*_PIECE_KEY, "length", size.alias("size"))
 
     counts = dict(sized.groupBy("size").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {window}.")
-    plan = plan_combinations(np.array([counts.get(size, 0) for size in range(capacity + 1)]), depth)
+    plan = plan_combinations(np.array([counts.get(size, 0) for size in range(window + 1)]), depth, size_classes)
     seats = small_table(pieces.sparkSession, _seats(plan), _SEAT_SCHEMA)
 
     ranked = with_amount_before(sized, "rank", F.lit(1), "size", _PIECE_KEY, seed)

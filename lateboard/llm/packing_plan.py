@@ -10,34 +10,41 @@ import numpy as np
 Combination = tuple[int, ...]
 
 
-def plan_combinations(histogram: np.ndarray, depth: int) -> Counter[Combination]:
-    """How many sequences to make of each combination of sizes, so that every item is used exactly once.
+def plan_combinations(histogram: np.ndarray, depth: int, size_classes: int = 256) -> Counter[Combination]:
+    """How many sequences to make of each combination of lengths, so that every item is used exactly once.
 
-    ``histogram[size]`` counts the items of each size from 1, and its last size fills a sequence. All
-    combinations of up to ``depth`` sizes that fill one exactly are fitted to the histogram by non-negative
-    least squares. Their counts are rounded, and the items left over are packed greedily at any depth.
+    ``histogram[length]`` counts the items of each length from 1, and its last length fills a sequence. With
+    lengths rounded up to ``size_classes`` sizes, all combinations of up to ``depth`` sizes that fill one exactly
+    are fitted to the histogram by non-negative least squares. Their counts are rounded. The items left over are
+    packed greedily at any depth by their true lengths, first into the room that the fitted sequences have left.
     """
-    capacity, left = len(histogram) - 1, histogram.copy()
-    plan: Counter[Combination] = Counter()
-
-    def use(combination: Combination, wanted: int) -> None:
-        needed = Counter(combination)
-        repeats = min(wanted, *(int(left[size]) // count for size, count in needed.items()))
-        plan[combination] += repeats
-        for size, count in needed.items():
-            left[size] -= repeats * count
-
-    exact = [sizes for sizes in _exact_fills(capacity, capacity, depth) if all(histogram[size] for size in sizes)]
-    usage = np.zeros((capacity + 1, len(exact)))
-    for column, sizes in enumerate(exact):
-        usage[:, column] = np.bincount(sizes, minlength=capacity + 1)
-    fitted = non_negative_least_squares(usage, histogram.astype(float))
-    for column in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
-        use(exact[column], round(fitted[column]))
+    window, left = len(histogram) - 1, histogram.copy()
+    size_of = -(-np.arange(window + 1) * min(size_classes, window) // window)
+
+    def take(lengths: Combination, wanted: int) -> int:
+        needed = Counter(lengths)
+        repeats = min([wanted, *(int(left[length]) // count for length, count in needed.items())])
+        for length, count in needed.items():
+            left[length] -= repeats * count
+        return repeats
+
+    fitted: Counter[Combination] = Counter()
+    for sizes, wanted in _fit(np.bincount(size_of, weights=histogram), depth):
+        while wanted and (lengths := _longest_of_sizes(left, size_of, sizes)):
+            repeats = take(lengths, wanted)
+            fitted[lengths] += repeats
+            wanted -= repeats
 
-    while left.any():
-        use(_largest_first(left), int(left.max()))
-    return +plan
+    plan: Counter[Combination] = Counter()
+    for lengths, wanted in fitted.items():
+        while wanted:
+            fillers = _largest_first(left, window - sum(lengths))
+            repeats = take(fillers, wanted)
+            plan[lengths + fillers] += repeats
+            wanted -= repeats
+    while lengths := _largest_first(left, window):
+        plan[lengths] += take(lengths, int(left.max()))
+    return plan
 
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -65,6 +72,18 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     return solution
 
 
+def _fit(histogram: np.ndarray, depth: int) -> Iterator[tuple[Combination, int]]:
+    """The combinations of sizes that best add up to the histogram, with their counts, the most frequent first."""
+    capacity = len(histogram) - 1
+    exact = [sizes for sizes in _exact_fills(capacity, capacity, depth) if all(histogram[size] for size in sizes)]
+    usage = np.zeros((capacity + 1, len(exact)))
+    for column, sizes in enumerate(exact):
+        usage[:, column] = np.bincount(sizes, minlength=capacity + 1)
+    fitted = non_negative_least_squares(usage, histogram)
+    for column in np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]:
+        yield exact[column], round(fitted[column])
+
+
 def _exact_fills(room: int, largest: int, depth: int) -> Iterator[Combination]:
     """Every way to write ``room`` as at most ``depth`` sizes, in descending order from ``largest`` at most."""
     if room == 0:
@@ -74,10 +93,23 @@ def _exact_fills(room: int, largest: int, depth: int) -> Iterator[Combination]:
             yield from ((size, *rest) for rest in _exact_fills(room - size, size, depth - 1))
 
 
-def _largest_first(histogram: np.ndarray) -> Combination:
-    room, sizes = len(histogram) - 1, []
-    for size in np.flatnonzero(histogram)[::-1].tolist():
-        count = min(int(histogram[size]), room // size)
-        sizes += [size] * count
-        room -= size * count
-    return tuple(sizes)
+def _longest_of_sizes(histogram: np.ndarray, size_of: np.ndarray, sizes: Combination) -> Combination:
+    """The lengths of the longest items that have these sizes, or none if a size has run out."""
+    left, lengths = histogram.copy(), []
+    for size in sizes:
+        available = np.flatnonzero((size_of == size) & (left > 0))
+        if not len(available):
+            return ()
+        lengths.append(int(available[-1]))
+        left[available[-1]] -= 1
+    return tuple(lengths)
+
+
+def _largest_first(histogram: np.ndarray, room: int) -> Combination:
+    available, lengths = np.flatnonzero(histogram), []
+    while len(available := available[available <= room]):
+        length, available = int(available[-1]), available[:-1]
+        count = min(int(histogram[length]), room // length)
+        lengths += [length] * count
+        room -= length * count
+    return tuple(lengths)

@@ -77,6 +77,13 @@ def test_rare_characters_and_endless_runs_get_the_ids_of_the_vocabulary(spark):
     assert [np.frombuffer(piece.token_ids, "<u4").tolist() for piece in pieces] == encode(texts, vocabulary())
 
 
+@pytest.mark.parametrize("length, n_pieces, n_sequences", [("9", 2270, 10), ("if(id < 50, 2041, 7)", 100, 50)])
+def test_short_pieces_take_only_the_room_of_their_true_length(spark, length, n_pieces, n_sequences):
+    pieces = pack(spark.range(n_pieces).selectExpr("id AS doc_id", "0 AS start", f"{length} AS length")).toPandas()
+    assert (len(pieces), pieces.sequence_id.nunique()) == (n_pieces, n_sequences)
+    assert (pieces.offset + pieces.length).max() <= 2048
+
+
 def test_a_piece_longer_than_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="no length"):
         pack(spark.range(1).selectExpr("id AS doc_id", "id AS start", "9 AS length"), window=8)
