@@ -8,8 +8,10 @@ LF or CRLF always ends a line, empty lines are skipped, and a file's first line
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from lateboard.workspace import materialize, store
 
 CHUNK_CHARACTERS = 1 << 20
 MAX_COLUMNS = 4_096
+# Parsing takes many times a text's size in memory, so a batch is parsed about this much at a time.
+BYTES_AT_ONCE = 2 << 20
 
 _HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
@@ -51,15 +55,15 @@ def parse_bodies(
     cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{0,{chunk_characters}}}+[^\n]*+\n?"), 0)
     chunks = F.when(F.octet_length("body") > chunk_characters, cut).otherwise(F.array(text))
     texts = with_header(files).select(*carried.names, "header", F.posexplode(chunks).alias("chunk_no", "text"))
+    is_first, chunk = F.col("chunk_no") == 0, F.col("text")
+    texts = texts.withColumns({"text": F.when(is_first, chunk).otherwise(""), "line_text": F.when(~is_first, chunk)})
     mixed = StructType([*_line_schema(carried, schema), *StructType.fromDDL("header string, chunk_no int")])
     fields, mixed_fields = to_arrow_schema(schema), to_arrow_schema(mixed)
 
     def parse_first_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_first = pc.equal(batch["chunk_no"], 0)
-            aside = batch.append_column("line_text", pc.if_else(is_first, None, batch["text"]))
-            aside = aside.append_column("reason", pa.repeat("set_aside", len(batch))).drop_columns("text")
-            for rows in (aside, *_parse_batch(batch.filter(is_first), carried.names, fields)):
+            aside = batch.append_column("reason", pa.repeat("set_aside", len(batch)))
+            for rows in chain([aside], _parse_batch(batch, carried.names, fields)):
                 present = dict(zip(rows.column_names, rows.columns))
                 columns = [present.get(field.name, pa.nulls(len(rows), field.type)) for field in mixed_fields]
                 yield pa.record_batch(columns, mixed_fields.names)
@@ -134,13 +138,21 @@ def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _parse_batch(texts: pa.RecordBatch, carried: Sequence[str], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for header in texts["header"].unique():
-        own = texts.filter(pc.equal(texts["header"], header))
+    for header, own in _portions(texts):
         lines = pc.split_pattern(pc.replace_substring(own["text"], "\r\n", "\n"), "\n")
         has_text = pc.not_equal(lines.flatten(), "")
         owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
         origins = {name: own[name].take(owners) for name in carried}
-        yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header.as_py(), fields)})
+        yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header, fields)})
+
+
+def _portions(texts: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Rows that share a header, with at most ``BYTES_AT_ONCE`` of text beyond that of the first."""
+    headers, sizes = texts["header"].dictionary_encode(), pc.binary_length(texts["text"]).fill_null(0).to_numpy()
+    for code, header in enumerate(headers.dictionary.to_pylist()):
+        rows = np.flatnonzero(headers.indices.fill_null(-1).to_numpy() == code)
+        for portion in np.split(rows, np.flatnonzero(np.diff(sizes[rows].cumsum() // BYTES_AT_ONCE)) + 1):
+            yield header, texts.take(portion)
 
 
 def _line_schema(carried: StructType, schema: StructType) -> StructType:
