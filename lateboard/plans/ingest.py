@@ -41,7 +41,7 @@ def process_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = run_concurrently(spark, {"flights": partial(_write_delivered_flights, data_dir, out), **tasks})
     flights = clean(tables["flights"]).withColumn("row_id", F.monotonically_increasing_id())
     features = feature_table(flights, tables["airlines"], tables["airports"])
-    return out.write_csv("processed_flights", features.drop("row_id"))
+    return out.write_csv("processed_flights", features.drop("row_id"), flights.count())
 
 
 def ingest_flight_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,8 @@ def build_feature_table(
     """
     flights = clean(read_table(spark, data_dir, "flights", keep_others))
     features = feature_table(flights, *load_lookups(spark, data_dir))
-    return OutputFolder.open(spark, out_dir, "build_feature_table").write_csv("processed_flights", features)
+    out = OutputFolder.open(spark, out_dir, "build_feature_table")
+    return out.write_csv("processed_flights", features, flights.count())
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
