@@ -83,27 +83,28 @@ def parse_files(spark: SparkSession, path: str, schema: StructType, keep_others:
     Returns ``file_name``, a unique ``line_id`` and the line columns of :func:`parse_bodies`. With
     ``keep_others``, all columns that the schema does not know follow as text.
     """
+    line = F.make_valid_utf8("value")
     text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("text"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
     )
     # Storing the lines pins their numbers, which both passes below must agree on.
     lines = store(text.where(F.col("text") != ""))
-    first_lines = lines.groupBy("file_name").agg(
-        F.min(F.struct("split_start", "line_id", "text")).alias("first"), F.count("*").alias(KEY_ROWS)
-    )
-    headers = first_lines.selectExpr("file_name", KEY_ROWS, "first.line_id AS header_id", "first.text AS header")
-    headers = materialize(headers)
+    headers = materialize(_first_lines(lines))
     if keep_others:
         found = headers.select(F.explode(_column_names(F.col("header")))).distinct().take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files at {path} name over {MAX_COLUMNS} columns; do some lack their header?")
         others = sorted(name for (name,) in found if name not in schema.names)
         schema = StructType([*schema, *(StructField(name, StringType()) for name in others)])
-    headed = join_lookup(lines, headers, ["file_name"], ["line_id"]).where("line_id != header_id")
-    return _parse_texts(headed.select("file_name", "line_id", "header", "text"), schema)
+    # A name and a header outweigh a line. The largest file's are left blank instead of travelling with every line.
+    name, header = headers.orderBy(F.desc(KEY_ROWS)).select("file_name", "header").first() or ("", "")
+    briefs = headers.withColumn("name", F.col("file_name")).replace(name, "", "name").replace(header, "", "header")
+    headed = join_lookup(lines, briefs, ["file_name"], ["line_id"]).where("line_id != header_id")
+    parsed = _parse_texts(headed.selectExpr("name AS file_name", "line_id", "header", "text"), schema, header)
+    return parsed.replace("", name, "file_name")
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -117,6 +118,15 @@ def missing_columns(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
     return headers.withColumn("missing_column", F.explode(lacking)).drop("header")
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's header. Its number is found first, since Spark would sort all lines to aggregate their text."""
+    splits = lines.groupBy("file_name", "split_start").agg(F.min("line_id").alias("line_id"), F.count("*").alias("n"))
+    files = splits.groupBy("file_name").agg(F.min_by("line_id", "split_start").alias("line_id"), F.sum("n").alias("n"))
+    firsts = materialize(files.withColumn(KEY_ROWS, F.col("n")))
+    found = join_lookup(lines.select("line_id", "text"), firsts, ["line_id"]).where(F.isnotnull("file_name"))
+    return found.selectExpr("file_name", f"n AS {KEY_ROWS}", "line_id AS header_id", "text AS header")
+
+
 def _column_names(header: Column) -> Column:
     @F.arrow_udf("array<string>")
     def split(headers: pa.Array) -> pa.Array:
@@ -126,24 +136,26 @@ def _column_names(header: Column) -> Column:
     return split(header)
 
 
-def _parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Parse each ``text``, a run of whole lines, by its ``header``. Other columns are carried along."""
+def _parse_texts(texts: DataFrame, schema: StructType, usual_header: str = "") -> DataFrame:
+    """Parse each ``text``, a run of whole lines, by its ``header`` or else the usual one, and keep other columns."""
     carried, fields = texts.drop("header", "text").schema, to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _parse_batch(batch, carried.names, fields)
+            yield from _parse_batch(batch, carried.names, fields, usual_header)
 
     return texts.mapInArrow(parse, _line_schema(carried, schema))
 
 
-def _parse_batch(texts: pa.RecordBatch, carried: Sequence[str], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _parse_batch(
+    texts: pa.RecordBatch, carried: Sequence[str], fields: pa.Schema, usual_header: str = ""
+) -> Iterator[pa.RecordBatch]:
     for header, own in _portions(texts):
         lines = pc.split_pattern(pc.replace_substring(own["text"], "\r\n", "\n"), "\n")
         has_text = pc.not_equal(lines.flatten(), "")
         owners, lines = pc.list_parent_indices(lines).filter(has_text), lines.flatten().filter(has_text)
         origins = {name: own[name].take(owners) for name in carried}
-        yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header, fields)})
+        yield pa.record_batch({**origins, "line_text": lines, **type_lines(lines, header or usual_header, fields)})
 
 
 def _portions(texts: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
