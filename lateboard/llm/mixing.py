@@ -56,7 +56,7 @@ def mix_sources(
     A lane's documents are shuffled by ``seed`` and laid end to end; each belongs to the block that holds its
     first character. The mixture ends at the first slot whose source has run out, so nothing is repeated.
     By default, sources up to the mean size count in full, and larger ones by the square root of their excess
-    factor. A block defaults to ``BLOCK_CHARS``, or to an eighth of the mean size so counted if that is less.
+    factor. A block defaults to ``BLOCK_CHARS``, or to an eighth of the typical size so counted if that is less.
 
     Returns one row per document: ``doc_id``, ``source``, its ``size`` in characters, its source's
     ``target_weight``, its ``lane_offset``, and its ``block`` with ``release``, ``deadline`` and ``slot``.
@@ -78,7 +78,7 @@ def mix_sources(
     lanes = materialize(laned.groupBy("lane").agg(F.sum("size").alias("size")))
     flattened = _flattened_size(lanes)
     if block_chars is None:
-        block_chars = min(BLOCK_CHARS, math.ceil((lanes.agg(F.avg(flattened)).first()[0] or 1) / _BLOCKS_PER_LANE))
+        block_chars = min(BLOCK_CHARS, math.ceil(_typical_size(lanes, flattened) / _BLOCKS_PER_LANE))
     lanes = _with_quotas(lanes, _given_weight(lanes, weights) if weights else flattened)
     blocks = _schedule(lanes.withColumn("n_blocks", F.expr(f"(size - 1) div {block_chars} + 1")))
     end = blocks.where("missing").agg(F.min("slot")).first()[0] or 0
@@ -103,6 +103,12 @@ def _flattened_size(lanes: DataFrame) -> Column:
     return F.least("size", F.ceil(F.sqrt(F.col("size") * (total / n_lanes if n_lanes else 0.0))))
 
 
+def _typical_size(lanes: DataFrame, size: Column) -> float:
+    """The median where a dominant lane inflates the mean, but not so far below it that blocks become countless."""
+    mean, median = lanes.agg(F.avg(size), F.median(size)).first()
+    return min(mean, max(median, mean / _BLOCKS_PER_LANE)) if mean else 1
+
+
 def _given_weight(lanes: DataFrame, weights: TargetWeights) -> Column:
     rank = F.col("lane.rank")
     others_size = lanes.where(rank == len(weights.named)).agg(F.sum("size")).first()[0] or 1
