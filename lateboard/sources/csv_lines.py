@@ -21,11 +21,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lateboard.operators.lookups import KEY_ROWS, join_lookup
 from lateboard.sources.csv_fields import column_names, type_lines
-from lateboard.workspace import materialize, store
+from lateboard.workspace import limited_batches, materialize, store
 
 CHUNK_CHARACTERS = 1 << 20
 MAX_COLUMNS = 4_096
-# Parsing takes many times a text's size in memory, so a batch is parsed about this much at a time.
+# Parsing takes many times a text's size in memory, so a task receives and parses about this much at a time.
 BYTES_AT_ONCE = 2 << 20
 
 _HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -68,12 +68,13 @@ def parse_bodies(
                 columns = [present.get(field.name, pa.nulls(len(rows), field.type)) for field in mixed_fields]
                 yield pa.record_batch(columns, mixed_fields.names)
 
-    stored = keep(texts.mapInArrow(parse_first_chunks, mixed))
-    lines = stored.where(F.isnull("chunk_no")).drop("header", "chunk_no")
-    further = stored.where("chunk_no > 0").selectExpr(*carried.names, "header", "chunk_no", "line_text AS text")
-    if not further.isEmpty():
-        dealt = further.repartition(*carried.names, "chunk_no").drop("chunk_no")
-        lines = lines.unionByName(keep(_parse_texts(dealt, schema)))
+    with limited_batches(files.sparkSession, BYTES_AT_ONCE):
+        stored = keep(texts.mapInArrow(parse_first_chunks, mixed))
+        lines = stored.where(F.isnull("chunk_no")).drop("header", "chunk_no")
+        further = stored.where("chunk_no > 0").selectExpr(*carried.names, "header", "chunk_no", "line_text AS text")
+        if not further.isEmpty():
+            dealt = further.repartition(*carried.names, "chunk_no").drop("chunk_no")
+            lines = lines.unionByName(keep(_parse_texts(dealt, schema)))
     return ParsedFiles(lines, stored.where("chunk_no = 0").select(*carried.names, "header"))
 
 

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager
@@ -23,11 +24,14 @@ from pyspark.sql.types import StructType
 from lateboard.sources.files import create_file, find_paths, remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 _folder_lock = threading.Lock()
+_batch_lock = threading.Lock()
+_batch_limiters: Counter[SparkSession] = Counter()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -83,6 +87,27 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def limited_batches(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Within the block, Python gets its rows in batches of about ``n_bytes`` at most, however wide the rows are.
+
+    A limit that the session has already stays. Blocks may overlap; the last one to end lifts the limit.
+    """
+    with _batch_lock:
+        if is_limiter := spark in _batch_limiters or spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
+            _batch_limiters[spark] += 1
+    try:
+        yield
+    finally:
+        if is_limiter:
+            with _batch_lock:
+                _batch_limiters[spark] -= 1
+                if not _batch_limiters[spark]:
+                    del _batch_limiters[spark]
+                    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> str:
     """Send every executor a file of bounded size, and return the name that ``SparkFiles.get`` finds it by.
 
