@@ -44,3 +44,8 @@ def test_the_limit_on_batches_ends_with_the_last_block_and_spares_the_sessions_o
 def test_streamed_files_arrive_in_small_batches(spark, watched_dir):
     ledger = JOBS["stream_flight_files"](spark, watched_dir).select("file_id", "n_accepted", "n_rejected")
     assert sorted(ledger.collect()) == [(file_id, 100, 1) for file_id in range(N_FILES)]
+
+
+def test_ingested_files_arrive_in_small_batches(spark, watched_dir):
+    counts = JOBS["ingest_flight_files"](spark, watched_dir).groupBy("file_id", "year").count()
+    assert sorted(counts.collect()) == [(file_id, 2015, 100) for file_id in range(N_FILES)]
