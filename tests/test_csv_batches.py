@@ -49,3 +49,8 @@ def test_streamed_files_arrive_in_small_batches(spark, watched_dir):
 def test_ingested_files_arrive_in_small_batches(spark, watched_dir):
     counts = JOBS["ingest_flight_files"](spark, watched_dir).groupBy("file_id", "year").count()
     assert sorted(counts.collect()) == [(file_id, 2015, 100) for file_id in range(N_FILES)]
+
+
+def test_files_that_are_only_validated_arrive_in_small_batches(spark, watched_dir):
+    rejected = JOBS["rejected_flight_lines"](spark, watched_dir)
+    assert sorted(rejected.collect()) == [(file_id, "x,soon", "bad_number", 1) for file_id in range(N_FILES)]
