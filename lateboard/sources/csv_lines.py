@@ -95,7 +95,7 @@ def parse_files(spark: SparkSession, path: str, schema: StructType, keep_others:
     lines = store(text.where(F.col("text") != ""))
     headers = materialize(_first_lines(lines))
     if keep_others:
-        found = headers.select(F.explode(_column_names(F.col("header")))).distinct().take(MAX_COLUMNS + 1)
+        found = headers.select(F.explode(_per_header(column_names))).distinct().take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files at {path} name over {MAX_COLUMNS} columns; do some lack their header?")
         others = sorted(name for (name,) in found if name not in schema.names)
@@ -114,9 +114,18 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def missing_columns(headers: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """One row per file and expected column that its ``header`` lacks."""
-    lacking = F.array_except(F.lit(list(expected)), _column_names(F.col("header")))
-    return headers.withColumn("missing_column", F.explode(lacking)).drop("header")
+    """One row per file and expected column that its ``header`` lacks.
+
+    The rows are stored, so that the headers are read under the same limit on batches as the lines below them.
+    """
+
+    def lacking(header: str) -> list[str]:
+        names = set(column_names(header))
+        return [name for name in dict.fromkeys(expected) if name not in names]
+
+    gaps = headers.withColumn("missing_column", F.explode(_per_header(lacking))).drop("header")
+    with limited_batches(headers.sparkSession, BYTES_AT_ONCE):
+        return store(gaps)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -128,13 +137,15 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     return found.selectExpr("file_name", f"n AS {KEY_ROWS}", "line_id AS header_id", "text AS header")
 
 
-def _column_names(header: Column) -> Column:
+def _per_header(names: Callable[[str], list[str]]) -> Column:
+    """The ``names`` of each row's ``header``, worked out once for equal headers in a batch."""
+
     @F.arrow_udf("array<string>")
     def split(headers: pa.Array) -> pa.Array:
         coded = headers.dictionary_encode()
-        return pa.array(map(column_names, coded.dictionary.to_pylist()), pa.list_(pa.string())).take(coded.indices)
+        return pa.array(map(names, coded.dictionary.to_pylist()), pa.list_(pa.string())).take(coded.indices)
 
-    return split(header)
+    return split("header")
 
 
 def _parse_texts(texts: DataFrame, schema: StructType, usual_header: str = "") -> DataFrame:
