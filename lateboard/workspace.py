@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -32,6 +33,7 @@ Result = TypeVar("Result")
 _folder_lock = threading.Lock()
 _batch_lock = threading.Lock()
 _batch_limiters: Counter[SparkSession] = Counter()
+_own_batch_limits: dict[SparkSession, str | None] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -91,21 +93,31 @@ def scratch_scope() -> Iterator[None]:
 def limited_batches(spark: SparkSession, n_bytes: int) -> Iterator[None]:
     """Within the block, Python gets its rows in batches of about ``n_bytes`` at most, however wide the rows are.
 
-    A limit that the session has already stays. Blocks may overlap; the last one to end lifts the limit.
+    A tighter limit that the session has already stays. Blocks may overlap; the last one to end restores the setting.
     """
     with _batch_lock:
-        if is_limiter := spark in _batch_limiters or spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        limit = spark.conf.get(BATCH_BYTES_SETTING, None)
+        if limit is None or _bytes_in(limit) > n_bytes:
             spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
-            _batch_limiters[spark] += 1
+        _own_batch_limits.setdefault(spark, limit)
+        _batch_limiters[spark] += 1
     try:
         yield
     finally:
-        if is_limiter:
-            with _batch_lock:
-                _batch_limiters[spark] -= 1
-                if not _batch_limiters[spark]:
-                    del _batch_limiters[spark]
+        with _batch_lock:
+            _batch_limiters[spark] -= 1
+            if not _batch_limiters[spark]:
+                del _batch_limiters[spark]
+                if (own := _own_batch_limits.pop(spark)) is None:
                     spark.conf.unset(BATCH_BYTES_SETTING)
+                else:
+                    spark.conf.set(BATCH_BYTES_SETTING, own)
+
+
+def _bytes_in(size: str) -> int:
+    """The value of a size setting, such as ``500``, ``64m`` or ``1GB``."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> str:

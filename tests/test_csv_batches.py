@@ -54,3 +54,11 @@ def test_ingested_files_arrive_in_small_batches(spark, watched_dir):
 def test_files_that_are_only_validated_arrive_in_small_batches(spark, watched_dir):
     rejected = JOBS["rejected_flight_lines"](spark, watched_dir)
     assert sorted(rejected.collect()) == [(file_id, "x,soon", "bad_number", 1) for file_id in range(N_FILES)]
+
+
+@pytest.mark.parametrize("own_limit", ["268435456", "64m", "1GB"])
+def test_files_arrive_in_small_batches_in_a_session_that_allows_large_ones(spark, watched_dir, own_limit):
+    with session_settings(spark, {BATCH_BYTES_SETTING: own_limit}):
+        rejected = JOBS["rejected_flight_lines"](spark, watched_dir).collect()
+        assert spark.conf.get(BATCH_BYTES_SETTING) == own_limit
+    assert sorted(rejected) == [(file_id, "x,soon", "bad_number", 1) for file_id in range(N_FILES)]
